@@ -10,7 +10,7 @@ Two ways to give a function:
   each task folds its own rows first and a key's final group holds one partial per task,
   however large the key is.
 
-``flat_reduce_groups`` hands a function the two tagged sides of a key group. Large groups
+``flat_reduce_groups`` hands a function the two tagged sides of key groups. Large groups
 are split into blocks (see ``kvforge.operators.skew``), so the function must produce its
 records from the block it sees, as a pairwise reduce such as a per-key product does.
 """
@@ -136,27 +136,36 @@ def flat_reduce_groups(
     left_tag: int = 0,
     right_tag: int = 1,
     split: bool = True,
+    rows_per_call: int = 1 << 18,
 ) -> DataFrame:
     """Zero or more records per key group from ``fn(left_rows, right_rows)``.
 
-    The two arguments are pandas frames with the group's rows of ``left_tag`` and of
-    ``right_tag`` (without the tag column); rows of other tags are ignored. With ``split``
-    a large group is handed over in blocks, each pairing a slice of its left rows with a
-    slice of its right rows, and every left/right pair lands in exactly one block.
+    The arguments are pandas frames with rows of ``left_tag`` and of ``right_tag``
+    (without the tag column, with the key column); rows of other tags are ignored. One call
+    receives the rows of several whole keys, or one block of a large key, and must emit
+    each key's records from that key's rows, as a pairwise reduce such as a per-key product
+    does. Keys are hashed into buckets of about ``rows_per_call`` rows, so the number of
+    Python calls follows the data size, not the number of keys. With ``split`` a large key
+    is handed over in blocks, each pairing a slice of its left rows with a slice of its
+    right rows, and every left/right pair lands in exactly one block.
     """
     left = tagged.where(F.col(tag) == left_tag).drop(tag)
     right = tagged.where(F.col(tag) == right_tag).drop(tag)
     if split:
-        lhs, rhs, on = grid_join_sides(left, right, key)
+        lhs, rhs, _ = grid_join_sides(left, right, key)
     else:
         lhs = left.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
         rhs = right.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
-        on = [key, LEFT_BLOCK, RIGHT_BLOCK]
+    spark = tagged.sparkSession
+    rows = left.count() + right.count()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_call))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
+    lhs = lhs.withColumn("_bucket", bucket)
+    rhs = rhs.withColumn("_bucket", bucket)
+    on = ["_bucket", LEFT_BLOCK, RIGHT_BLOCK]
+    helper = ["_bucket", LEFT_BLOCK, RIGHT_BLOCK]
 
     def run(left_rows, right_rows):
-        return fn(
-            left_rows.drop(columns=[LEFT_BLOCK, RIGHT_BLOCK]),
-            right_rows.drop(columns=[LEFT_BLOCK, RIGHT_BLOCK]),
-        )
+        return fn(left_rows.drop(columns=helper), right_rows.drop(columns=helper))
 
     return lhs.groupBy(*on).cogroup(rhs.groupBy(*on)).applyInPandas(run, schema)

@@ -22,21 +22,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    It is ``spark.checkpoint.dir`` when the cluster names one. When it is unset, a folder
+    inside the SQL warehouse (``spark.sql.warehouse.dir``, the session's own shared table
+    storage) is used instead.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            named = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(named)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 

@@ -57,12 +57,15 @@ def classify_lines(lines: DataFrame, line: str = "line", keep: Sequence[str] = (
     return _parsed(lines, line, keep).withColumn("reason", _reason()).drop("_nf")
 
 
-def coo_entries(lines: DataFrame, line: str = "line", source: str = "matrix") -> DataFrame:
-    """Entries ``i, j, v`` of well-formed lines; the job fails on the first malformed one.
+def coo_entries(
+    lines: DataFrame, line: str = "line", source: str = "matrix", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Entries ``(keep..., i, j, v)`` of well-formed lines; the job fails on the first
+    malformed one.
 
     Repeated lines stay separate entries.
     """
-    checked = classify_lines(lines, line)
+    checked = classify_lines(lines, line, keep)
     guard = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
         F.raise_error(
             F.concat(
@@ -73,7 +76,7 @@ def coo_entries(lines: DataFrame, line: str = "line", source: str = "matrix") ->
             )
         )
     )
-    return checked.where(guard).select(*ENTRY_COLUMNS)
+    return checked.where(guard).select(*keep, *ENTRY_COLUMNS)
 
 
 def read_coo(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:

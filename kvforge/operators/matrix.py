@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from kvforge.functions.numbers import positive_zero
 from kvforge.operators.skew import DEFAULT_TARGET, split_join
 
-ONE = F.lit(1)
-
 
 def key_by_column(m: DataFrame, tag: int = 0) -> DataFrame:
     """Left-side entries keyed by their column: ``(k = j, tag, idx = i, v)``."""
@@ -109,14 +107,14 @@ def zero_cells(product: DataFrame) -> DataFrame:
 
 def join_key_fanout(m: DataFrame, n: DataFrame) -> DataFrame:
     """``(k, left, right, products)`` per join index of ``m x n`` present on both sides."""
-    left = m.groupBy(F.col("j").alias("k")).agg(F.count(ONE).alias("left"))
-    right = n.groupBy(F.col("i").alias("k")).agg(F.count(ONE).alias("right"))
+    left = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("left"))
+    right = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("right"))
     return left.join(right, "k").withColumn("products", F.col("left") * F.col("right"))
 
 
 def duplicate_cells(entries: DataFrame, by: Sequence[str] = ("matrix",)) -> DataFrame:
     """Coordinates stored two or more times: ``(by..., i, j, entries, v)``."""
-    cells = entries.groupBy(*by, "i", "j").agg(F.count(ONE).alias("entries"), F.sum("v").alias("v"))
+    cells = entries.groupBy(*by, "i", "j").agg(F.count(F.lit(1)).alias("entries"), F.sum("v").alias("v"))
     return cells.where(F.col("entries") >= 2)
 
 
@@ -126,10 +124,10 @@ def summary(entries: DataFrame, by: str = "matrix") -> DataFrame:
     The norm sums squared cell sums, so repeated entries are added before squaring. Cell
     sums are computed first (spread over coordinates), then rolled up per matrix.
     """
-    cells = entries.groupBy(by, "i", "j").agg(F.count(ONE).alias("_e"), F.sum("v").alias("_s"))
+    cells = entries.groupBy(by, "i", "j").agg(F.count(F.lit(1)).alias("_e"), F.sum("v").alias("_s"))
     return cells.groupBy(by).agg(
         F.sum("_e").cast("bigint").alias("entries"),
-        F.count(ONE).alias("cells"),
+        F.count(F.lit(1)).alias("cells"),
         F.countDistinct("i").alias("rows"),
         F.countDistinct("j").alias("cols"),
         F.sum("_s").alias("total"),

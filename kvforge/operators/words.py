@@ -15,7 +15,6 @@ from kvforge.functions.text import code_points, file_lines, line_tokens, line_wo
 from kvforge.operators.tokens import words_of_files
 from kvforge.session import broadcast_if_small
 
-ONE = F.lit(1)
 
 # Dimension tables (such as folders) up to this many rows are broadcast after a count.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -23,7 +22,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``(by..., word, n)``: tokens per word, optionally within each group of ``by``."""
-    return words.groupBy(*by, "word").agg(F.count(ONE).alias("n"))
+    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(files: DataFrame, content: str = "content") -> DataFrame:
@@ -56,7 +55,7 @@ def distinct_words(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
 def document_frequency(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """``(word, df)``: the number of files holding the word at least once."""
-    return distinct_words(files, id_col).groupBy("word").agg(F.count(ONE).alias("df"))
+    return distinct_words(files, id_col).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
 
 
 def inverted_index(files: DataFrame, id_col: str = "file_id") -> DataFrame:
@@ -79,7 +78,7 @@ def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     per_file = distinct_words(files, id_col)
     total = F.sum("tf_n").over(Window.partitionBy(id_col))
     with_tf = per_file.withColumn("tf", F.col("tf_n") / total)
-    df = per_file.groupBy("word").agg(F.count(ONE).alias("df"))
+    df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = per_file.select(id_col).distinct().count()
     idf = F.log(F.lit(float(n_files)) / F.col("df"))
     return (
@@ -123,7 +122,7 @@ def bigram_count(files: DataFrame, content: str = "content") -> DataFrame:
     return (
         pairs.select(F.col("p.a").alias("first"), F.col("p.b").alias("second"))
         .groupBy("first", "second")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
@@ -139,7 +138,7 @@ def word_cooccurrence(files: DataFrame, window: int = 2, content: str = "content
     return (
         pairs.select(F.least("p.a", "p.b").alias("w1"), F.greatest("p.a", "p.b").alias("w2"))
         .groupBy("w1", "w2")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
@@ -172,7 +171,7 @@ def line_stats(files: DataFrame, id_col: str = "file_id", content: str = "conten
 def word_length_histogram(counts: DataFrame) -> DataFrame:
     """``(length, tokens, words)`` from word counts: lengths in code points."""
     return counts.groupBy(code_points(F.col("word")).alias("length")).agg(
-        F.sum("n").cast("bigint").alias("tokens"), F.count(ONE).alias("words")
+        F.sum("n").cast("bigint").alias("tokens"), F.count(F.lit(1)).alias("words")
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvforge.operators.skew import LEFT_BLOCK, RIGHT_BLOCK, grid_join_sides
+from kvforge.operators.skew import DEFAULT_TARGET, LEFT_BLOCK, RIGHT_BLOCK, grid_join_sides
 
 
 class Fields:
@@ -137,6 +137,7 @@ def flat_reduce_groups(
     right_tag: int = 1,
     split: bool = True,
     rows_per_call: int = 1 << 18,
+    target: int = DEFAULT_TARGET,
 ) -> DataFrame:
     """Zero or more records per key group from ``fn(left_rows, right_rows)``.
 
@@ -147,12 +148,14 @@ def flat_reduce_groups(
     does. Keys are hashed into buckets of about ``rows_per_call`` rows, so the number of
     Python calls follows the data size, not the number of keys. With ``split`` a large key
     is handed over in blocks, each pairing a slice of its left rows with a slice of its
-    right rows, and every left/right pair lands in exactly one block.
+    right rows, and every left/right pair lands in exactly one block; ``target`` is the
+    number of pairs above which a key is split.
     """
-    left = tagged.where(F.col(tag) == left_tag).drop(tag)
-    right = tagged.where(F.col(tag) == right_tag).drop(tag)
+    # Fresh column ids per side, so the two sides of one input can be co-grouped.
+    left = tagged.where(F.col(tag) == left_tag).select(*[F.col(c).alias(c) for c in tagged.columns if c != tag])
+    right = tagged.where(F.col(tag) == right_tag).select(*[F.col(c).alias(c) for c in tagged.columns if c != tag])
     if split:
-        lhs, rhs, _ = grid_join_sides(left, right, key)
+        lhs, rhs, _ = grid_join_sides(left, right, key, target=target)
     else:
         lhs = left.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
         rhs = right.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))

@@ -16,7 +16,6 @@ from kvforge.functions.columns import as_column
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A double: decimal digits with optional fraction and exponent, or NaN or Infinity; optional sign.
 DOUBLE_PATTERN = r"\A[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\z"
-NAN_PATTERN = r"\A[+-]?NaN\z"
 
 
 def strict_long(text) -> Column:
@@ -28,8 +27,9 @@ def strict_long(text) -> Column:
 def strict_double(text) -> Column:
     """The field as double, or NULL when it is not a decimal number, NaN or Infinity."""
     text = as_column(text)
-    return F.when(text.rlike(NAN_PATTERN), F.lit(float("nan"))).when(
-        text.rlike(DOUBLE_PATTERN), text.try_cast("double")
+    return F.when(
+        text.rlike(DOUBLE_PATTERN),
+        F.when(text.endswith("NaN"), F.lit(float("nan"))).otherwise(text.try_cast("double")),
     )
 
 

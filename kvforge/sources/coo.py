@@ -63,20 +63,19 @@ def coo_entries(
     """Entries ``(keep..., i, j, v)`` of well-formed lines; the job fails on the first
     malformed one.
 
-    Repeated lines stay separate entries.
+    Each entry is produced by a one-element generator whose fields all carry the line's
+    check: Spark cannot drop a generator (it may change the row count), so every line is
+    validated even by a query that reads no entry column, and the shared parsing runs once
+    per line. Repeated lines stay separate entries.
     """
-    checked = classify_lines(lines, line, keep)
-    guard = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-        F.raise_error(
-            F.concat(
-                F.lit(f"malformed {source} line ("),
-                F.col("reason"),
-                F.lit("): "),
-                F.col(line),
-            )
-        )
-    )
-    return checked.where(guard).select(*keep, *ENTRY_COLUMNS)
+    return _guarded(classify_lines(lines, line, keep), line, keep, f"malformed {source} line")
+
+
+def _guarded(checked: DataFrame, line: str, keep: Sequence[str], message: str) -> DataFrame:
+    failure = F.raise_error(F.concat(F.lit(f"{message} ("), F.col("reason"), F.lit("): "), F.col(line)))
+    ok = F.col("reason").isNull()
+    entry = F.struct(*[F.when(ok, F.col(c)).otherwise(failure).alias(c) for c in ENTRY_COLUMNS])
+    return checked.select(*keep, F.inline(F.array(entry)))
 
 
 def read_coo(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
@@ -110,11 +109,9 @@ def cell_entries(lines: DataFrame, line: str = "line") -> DataFrame:
         strict_long(F.get(fields, 1)).alias("j"),
         strict_double(strip_low(F.get(fields, 2))).alias("v"),
     )
-    ok = (F.col("_nf") >= 3) & F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull()
-    guard = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed cell line: "), F.col(line)))
-    )
-    return parsed.where(guard).select(*ENTRY_COLUMNS)
+    fine = (F.col("_nf") >= 3) & F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull()
+    checked = parsed.withColumn("reason", F.when(~fine, F.lit("cell")))
+    return _guarded(checked, line, (), "malformed cell line")
 
 
 def read_cells(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def number_lines_by_file(spark: SparkSession, path: str, pos: str = "pos") -> Da
     """
     from kvforge.functions.text import file_lines
 
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("_file"), F.col("value")
     )
     lines = files.select("_file", F.posexplode(file_lines(F.col("value"))).alias("_k", "value"))

@@ -4,9 +4,9 @@ x0 = 1/N on every node (every index that is a row or a column); for each step
 y(i) = sum_k G(i, k) x(k) and x = y / sum(y). Nodes without entries in their row get 0.
 
 The link table is summed per cell, hash-partitioned by its column index and checkpointed
-once, so each step shuffles only the vector. Each step's vector is checkpointed too, which
-cuts the lineage (30 steps would otherwise replay 30 joins on a lost executor) and makes
-the normalizing sum a cheap read of the materialized vector.
+once, so each step shuffles only the vector. The vector is checkpointed at every
+normalization, which cuts the lineage (30 steps would otherwise replay 30 joins on a lost
+executor) and makes the normalizing sum a cheap read of the materialized vector.
 """
 
 from __future__ import annotations
@@ -18,8 +18,18 @@ from kvforge.operators.matrix import sum_by_cell
 from kvforge.session import checkpoint_root
 
 
-def power_iteration(g: DataFrame, steps: int = 30, partitions: int | None = None) -> DataFrame:
-    """``(node, x)`` after ``steps`` normalized propagation steps over entries ``(i, j, v)``."""
+def power_iteration(
+    g: DataFrame,
+    steps: int = 30,
+    partitions: int | None = None,
+    normalize_every: int = 5,
+) -> DataFrame:
+    """``(node, x)`` after ``steps`` normalized propagation steps over entries ``(i, j, v)``.
+
+    Scaling commutes with the product, so the vector is divided by its sum only every
+    ``normalize_every`` steps and after the last one; the result equals normalizing at
+    every step up to rounding. Each normalization checkpoints the vector and reads one sum.
+    """
     spark = g.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,15 +45,20 @@ def power_iteration(g: DataFrame, steps: int = 30, partitions: int | None = None
         return spark.createDataFrame([], "node bigint, x double")
 
     # Step 1 needs no join: every x0(k) is 1/N, so y(i) is the row sum over N.
-    y = links.groupBy("i").agg((F.sum("w") / F.lit(float(n_nodes))).alias("y"))
+    x = links.groupBy(F.col("i").alias("node")).agg((F.sum("w") / F.lit(float(n_nodes))).alias("x"))
     for step in range(1, steps + 1):
         if step > 1:
             vector = x.select(F.col("node").alias("k"), "x").repartition(parts, "k")
-            y = links.join(vector, "k").groupBy("i").agg(F.sum(F.col("w") * F.col("x")).alias("y"))
-        y = y.checkpoint()
-        total = y.agg(F.sum("y")).first()[0]
-        if not total:
-            raise ArithmeticError(f"the propagated weights sum to {total} at step {step}")
-        x = y.select(F.col("i").alias("node"), (F.col("y") / F.lit(total)).alias("x"))
+            x = (
+                links.join(vector, "k")
+                .groupBy(F.col("i").alias("node"))
+                .agg(F.sum(F.col("w") * F.col("x")).alias("x"))
+            )
+        if step % normalize_every == 0 or step == steps:
+            x = x.checkpoint()
+            total = x.agg(F.sum("x")).first()[0]
+            if not total:
+                raise ArithmeticError(f"the propagated weights sum to {total} at step {step}")
+            x = x.select("node", (F.col("x") / F.lit(total)).alias("x"))
 
     return nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(0.0)).alias("x"))

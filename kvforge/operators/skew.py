@@ -4,7 +4,7 @@ A many-to-many equi-join on key k creates left(k) x right(k) rows in the task th
 One hot key can therefore hold a large share of all output even when its input rows look
 harmless, which adaptive skew handling (driven by input sizes) does not see.
 
-``grid_join_sides`` counts rows per key on both sides (two partial aggregates), finds the
+``grid_join_sides`` counts rows per key on both sides (one partial aggregate), finds the
 keys whose product count exceeds ``target`` and splits each over an ``ls x rs`` grid: a
 left row goes to one grid row chosen by a hash of its columns and is copied to every grid
 column; a right row goes to one grid column and is copied to every grid row. Every
@@ -58,9 +58,12 @@ def hot_key_grid(
     ``max_rows`` rows. Keys beyond ``max_hot_keys`` still join correctly; they are just
     not split.
     """
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
-    fan = lc.join(rc, key, "full").fillna(0, ["_ln", "_rn"]).withColumn("_p", F.col("_ln") * F.col("_rn"))
+    sides = left.select(key, F.lit(1).alias("_l")).unionByName(right.select(key, F.lit(0).alias("_l")))
+    fan = (
+        sides.groupBy(key)
+        .agg(F.sum("_l").alias("_ln"), F.sum(1 - F.col("_l")).alias("_rn"))
+        .withColumn("_p", F.col("_ln") * F.col("_rn"))
+    )
     heavy = (F.col("_p") > target) | (F.col("_ln") > max_rows) | (F.col("_rn") > max_rows)
     weight = F.greatest(F.col("_p"), F.col("_ln"), F.col("_rn"))
     hot = fan.where(heavy).orderBy(weight.desc()).limit(max_hot_keys).collect()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvforge.functions.text import code_points, file_lines, line_tokens, line_words
+from kvforge.functions.text import code_points, file_lines, file_token_count, line_tokens, line_words
 from kvforge.operators.tokens import words_of_files
 from kvforge.session import broadcast_if_small
 
@@ -68,22 +68,25 @@ def inverted_index(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     return pairs.groupBy("word").agg(F.array_sort(F.collect_list(id_col)).alias("files"))
 
 
-def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
+def tf_idf(files: DataFrame, id_col: str = "file_id", content: str = "content") -> DataFrame:
     """``(file_id, word, tf, idf, weight)``.
 
     tf = tokens of the word in the file / tokens of the file; idf = ln(N / df) with N the
-    number of files with at least one token. The file totals use a window per file (a file
-    row is already one task's unit of work); N is one number, read on the driver.
+    number of files with at least one token. A file is one row, so its token total is
+    computed in that row (counting commas per line, before the explode) and carried along
+    as a grouping column: no per-file shuffle or window. N is one number, counted per row
+    without a shuffle and read on the driver. The join with document frequencies is on the
+    word; adaptive skew handling splits the partitions of hot words.
     """
-    per_file = distinct_words(files, id_col)
-    total = F.sum("tf_n").over(Window.partitionBy(id_col))
-    with_tf = per_file.withColumn("tf", F.col("tf_n") / total)
+    counted = files.select(F.col(id_col), F.col(content), file_token_count(F.col(content)).alias("_total"))
+    counted = counted.where(F.col("_total") > 0)
+    per_file = count_words(words_of_files(counted, keep=(id_col, "_total"), content=content), (id_col, "_total"))
     df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_files = per_file.select(id_col).distinct().count()
+    n_files = files.where(file_token_count(F.col(content)) > 0).count()
     idf = F.log(F.lit(float(n_files)) / F.col("df"))
     return (
-        with_tf.join(df, "word")
-        .select(id_col, "word", "tf", idf.alias("idf"))
+        per_file.join(df, "word")
+        .select(id_col, "word", (F.col("n") / F.col("_total")).alias("tf"), idf.alias("idf"))
         .withColumn("weight", F.col("tf") * F.col("idf"))
     )
 
@@ -146,23 +149,28 @@ def line_stats(files: DataFrame, id_col: str = "file_id", content: str = "conten
     """Per file: lines, empty_lines, tokens, empty_tokens, words (distinct), max_tokens.
 
     Everything is computed inside the file's own row with array functions, so there is no
-    shuffle. NULL text gives NULL counts.
+    shuffle. The line and word arrays are built once, in their own projection, and every
+    count reads them. NULL text gives NULL counts.
     """
-    lines = file_lines(F.col(content))
-    words_per_line = F.transform(lines, line_words)
-    sizes = F.transform(words_per_line, F.size)
-    all_words = F.flatten(words_per_line)
-    total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda acc, s: acc + s)
-    present = F.col(content).isNotNull()
+    arrays = files.select(F.col(id_col), file_lines(F.col(content)).alias("_lines")).select(
+        id_col, "_lines", F.transform("_lines", line_words).alias("_wpl")
+    )
+    arrays = arrays.select(
+        id_col,
+        "_lines",
+        F.transform("_wpl", F.size).alias("_sizes"),
+        F.flatten("_wpl").alias("_words"),
+    )
+    present = F.col("_lines").isNotNull()
     stats = {
-        "lines": F.size(lines),
-        "empty_lines": F.size(F.filter(lines, lambda s: s == "")),
-        "tokens": total,
-        "empty_tokens": F.size(F.filter(all_words, lambda s: s == "")),
-        "words": F.size(F.array_distinct(all_words)),
-        "max_tokens": F.coalesce(F.array_max(sizes), F.lit(0)),
+        "lines": F.size("_lines"),
+        "empty_lines": F.size(F.filter("_lines", lambda s: s == "")),
+        "tokens": F.size("_words"),
+        "empty_tokens": F.size(F.filter("_words", lambda s: s == "")),
+        "words": F.size(F.array_distinct("_words")),
+        "max_tokens": F.coalesce(F.array_max("_sizes"), F.lit(0)),
     }
-    return files.select(
+    return arrays.select(
         F.col(id_col),
         *[F.when(present, value.cast("bigint")).alias(name) for name, value in stats.items()],
     )

@@ -18,7 +18,7 @@ from kvforge.operators.iterative import power_iteration
 from kvforge.operators.ordering import number_rows
 from kvforge.operators.user import flat_reduce_groups, reduce_groups
 from kvforge.session import scratch_dir
-from kvforge.sources.coo import coo_entries, read_cells, split_valid
+from kvforge.sources.coo import coo_entries, read_cells, read_quarantine, write_validated
 from kvforge.sources.sinks import read_text_output, write_cells
 
 WELL_FORMED = ("a", "b", "c", "g", "v")
@@ -158,14 +158,11 @@ def matrix_factorization_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def coo_validate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed entries of good lines and a quarantine of bad lines with reasons, both written;
-    the quarantine is returned."""
-    lines = tables.coo_lines(spark, tables_dir)
-    valid, bad = split_valid(lines, keep=("matrix", "path"))
+    """Typed entries of good lines and a quarantine of bad lines with reasons, written in
+    one pass as the two partitions of one table; the quarantine is returned."""
     root = scratch_dir(spark, "validated")
-    valid.write.mode("errorifexists").partitionBy("matrix").parquet(f"{root}/entries")
-    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("matrix", "path", "line", "reason")
+    write_validated(tables.coo_lines(spark, tables_dir), root)
+    return read_quarantine(spark, root)
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------------

@@ -84,17 +84,44 @@ def read_coo(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
 
 
 def split_valid(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Split lines into typed entries and a quarantine of malformed lines with reasons.
-
-    Both results come from one classification, so caching or checkpointing it first lets
-    both be written from a single pass over the input.
-    """
+    """Split lines into typed entries and a quarantine of malformed lines with reasons."""
     checked = classify_lines(lines, line, keep)
     valid = checked.where(F.col("reason").isNull()).select(*keep, *ENTRY_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).select(*keep, line, "reason")
     return valid, bad
 
 
+def write_validated(
+    lines: DataFrame, path: str, keep: Sequence[str] = ("matrix", "path"), line: str = "line"
+) -> str:
+    """Classify every line once and write one table with two partitions:
+    ``part=entries`` holds ``(keep..., i, j, v)`` of good lines, ``part=quarantine`` holds
+    ``(keep..., line, reason)`` of malformed ones. Refuses an existing path."""
+    checked = classify_lines(lines, line, keep)
+    good = F.col("reason").isNull()
+    out = checked.select(
+        *keep,
+        F.when(good, F.lit("entries")).otherwise(F.lit("quarantine")).alias("part"),
+        *[F.when(good, F.col(c)).alias(c) for c in ENTRY_COLUMNS],
+        F.when(~good, F.col(line)).alias(line),
+        "reason",
+    )
+    out.write.mode("errorifexists").partitionBy("part").parquet(path)
+    return path
+
+
+def read_entries(spark: SparkSession, path: str, keep: Sequence[str] = ("matrix", "path")) -> DataFrame:
+    """The typed entries of a table written by ``write_validated``."""
+    return spark.read.parquet(path).where(F.col("part") == "entries").select(*keep, *ENTRY_COLUMNS)
+
+
+def read_quarantine(
+    spark: SparkSession, path: str, keep: Sequence[str] = ("matrix", "path"), line: str = "line"
+) -> DataFrame:
+    """The malformed lines of a table written by ``write_validated``, with reasons."""
+    return spark.read.parquet(path).where(F.col("part") == "quarantine").select(*keep, line, "reason")
+
+
 def cell_entries(lines: DataFrame, line: str = "line") -> DataFrame:
     """Entries from cell text lines ``i j <tab>v``; the job fails on a line that does not parse.
 

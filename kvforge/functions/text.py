@@ -51,24 +51,6 @@ def line_tokens(line) -> Column:
     )
 
 
-def line_token_count(line) -> Column:
-    """Number of comma fields of one line (the size of ``line_tokens``), as bigint."""
-    line = as_column(line)
-    kept = F.rtrim(line, F.lit(FIELD_SEPARATOR))
-    commas = F.length(kept) - F.length(F.regexp_replace(kept, FIELD_SEPARATOR, ""))
-    return (
-        F.when(line == "", F.lit(1))
-        .when(kept == "", F.lit(0))
-        .otherwise(commas + 1)
-        .cast("bigint")
-    )
-
-
-def file_token_count(content) -> Column:
-    """Number of comma fields over all lines of a file's text (NULL for NULL text)."""
-    return F.aggregate(file_lines(content), F.lit(0).cast("bigint"), lambda acc, line: acc + line_token_count(line))
-
-
 def strip_low(text) -> Column:
     """Remove every character at or below U+0020 from both ends."""
     return F.btrim(as_column(text), F.lit(LOW_CHARS))

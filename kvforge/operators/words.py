@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvforge.functions.text import code_points, file_lines, file_token_count, line_tokens, line_words
+from kvforge.functions.text import code_points, file_lines, line_tokens, line_words
 from kvforge.operators.tokens import words_of_files
 from kvforge.session import broadcast_if_small
 
@@ -68,25 +68,25 @@ def inverted_index(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     return pairs.groupBy("word").agg(F.array_sort(F.collect_list(id_col)).alias("files"))
 
 
-def tf_idf(files: DataFrame, id_col: str = "file_id", content: str = "content") -> DataFrame:
+def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """``(file_id, word, tf, idf, weight)``.
 
     tf = tokens of the word in the file / tokens of the file; idf = ln(N / df) with N the
-    number of files with at least one token. A file is one row, so its token total is
-    computed in that row (counting commas per line, before the explode) and carried along
-    as a grouping column: no per-file shuffle or window. N is one number, counted per row
-    without a shuffle and read on the driver. The join with document frequencies is on the
-    word; adaptive skew handling splits the partitions of hot words.
+    number of files with at least one token. The file totals use a window per file over the
+    (file, word) counts. N is one number, counted from the distinct file ids of the tokens
+    (partially aggregated per task) and read on the driver. The join with document
+    frequencies is on the word; adaptive skew handling splits the partitions of hot words.
     """
-    counted = files.select(F.col(id_col), F.col(content), file_token_count(F.col(content)).alias("_total"))
-    counted = counted.where(F.col("_total") > 0)
-    per_file = count_words(words_of_files(counted, keep=(id_col, "_total"), content=content), (id_col, "_total"))
+    tokens = words_of_files(files, keep=(id_col,))
+    per_file = count_words(tokens, (id_col,)).withColumnRenamed("n", "tf_n")
+    total = F.sum("tf_n").over(Window.partitionBy(id_col))
+    with_tf = per_file.withColumn("tf", F.col("tf_n") / total)
     df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_files = files.where(file_token_count(F.col(content)) > 0).count()
+    n_files = tokens.select(id_col).distinct().count()
     idf = F.log(F.lit(float(n_files)) / F.col("df"))
     return (
-        per_file.join(df, "word")
-        .select(id_col, "word", (F.col("n") / F.col("_total")).alias("tf"), idf.alias("idf"))
+        with_tf.join(df, "word")
+        .select(id_col, "word", "tf", idf.alias("idf"))
         .withColumn("weight", F.col("tf") * F.col("idf"))
     )
 

@@ -167,6 +167,27 @@ def keyed_map_reduce_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.frame()
 
 
+def keyed_pipeline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two inputs, each with its own map, one reduce and a key-value text sink.
+
+    Lines of the harbor folder and of the bulk folder are separate inputs mapped to
+    (line length, 1); the reduce sums per length; the result is written as text and the
+    written folder is read back as (key, value).
+    """
+    to_length = lambda r: {"key": code_points(r.line), "value": F.lit(1).cast("bigint")}
+    job = (
+        KeyedJob(spark)
+        .input(_lines_in_folders(spark, tables_dir, [HARBOR]), map=to_length)
+        .input(_lines_in_folders(spark, tables_dir, [BULK]), map=to_length)
+        .reduce(lambda r: {"value": F.sum(r.value).cast("bigint")})
+    )
+    out = job.write(scratch_dir(spark, "lengths"))
+    fields = F.split(F.col("value"), "\t")
+    return read_text_output(spark, out).select(
+        fields[0].cast("bigint").alias("key"), fields[1].cast("bigint").alias("value")
+    )
+
+
 def kv_text_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "word-counts")
     write_key_values(word_count_query(spark, tables_dir), out, key="word", value="n")

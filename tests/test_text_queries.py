@@ -139,6 +139,7 @@ def test_user_maps(spark, tables_dir, files):
     chosen = {fid for fid, p in folders.items() if p in (tq.HARBOR, tq.BULK)}
     want_keyed = Counter(len(line) for f in files if f["folder_id"] in chosen for line in brute.lines(f["content"]))
     assert {r.key: r.value for r in tq.keyed_map_reduce_query(spark, tables_dir).collect()} == dict(want_keyed)
+    assert {r.key: r.value for r in tq.keyed_pipeline_query(spark, tables_dir).collect()} == dict(want_keyed)
 
 
 def test_approximate_answers(spark, tables_dir, files):

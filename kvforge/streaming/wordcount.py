@@ -30,8 +30,9 @@ TEXT_FILE_SCHEMA = (
 )
 
 
-def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """File rows from a folder of Parquet files, oldest file first."""
+def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """File rows from a folder of Parquet files, oldest file first, at most
+    ``max_files_per_trigger`` files per micro-batch."""
     return (
         spark.readStream.schema(TEXT_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -103,6 +104,16 @@ def read_result_table(spark: SparkSession, table_path: str, keys: Sequence[str],
     return written.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def compact_result_table(
+    spark: SparkSession, table_path: str, keys: Sequence[str], out_path: str, value: str = "n"
+) -> str:
+    """Write the current result (latest value per key) of a batch-partitioned result table
+    to ``out_path`` as one plain table, so readers need not scan every batch. The result
+    table itself is left as it is; point new readers at the compacted copy."""
+    read_result_table(spark, table_path, keys, value).write.mode("errorifexists").parquet(out_path)
+    return out_path
+
+
 def start_final_windows(
     windows: DataFrame,
     path: str,

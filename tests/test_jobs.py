@@ -141,3 +141,5 @@ def test_streaming_counts_survive_restart_and_skip_redeliveries(spark, tmp_dir):
         results[dedupe] = {r.word: r.n for r in sw.read_result_table(spark, table, ["word"]).collect()}
     assert results[False] == {"X": 4, "Y": 3}
     assert results[True] == {"X": 2, "Y": 2}
+    compacted = sw.compact_result_table(spark, f"{tmp_dir}/table-True", ["word"], f"{tmp_dir}/compact")
+    assert {r.word: r.n for r in spark.read.parquet(compacted).collect()} == {"X": 2, "Y": 2}

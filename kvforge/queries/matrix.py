@@ -225,3 +225,31 @@ FANOUT_SQL = ENTRIES_SQL + (
     "SELECT l.k, l.n AS left, r.n AS right, l.n * r.n AS products FROM "
     "(SELECT j AS k, count(*) AS n FROM a GROUP BY j) l JOIN (SELECT i AS k, count(*) AS n FROM b GROUP BY i) r USING (k)"
 )
+CELL_TEXT_SQL = ENTRIES_SQL + (
+    "SELECT CAST(i AS VARCHAR) || ' ' || CAST(j AS VARCHAR) || ' ' || chr(9) || CAST(v AS VARCHAR) AS value FROM ab"
+)
+SORTED_CELL_TEXT_SQL = ENTRIES_SQL + (
+    "SELECT row_number() OVER (ORDER BY i, j) AS pos, "
+    "CAST(i AS VARCHAR) || ' ' || CAST(j AS VARCHAR) || ' ' || chr(9) || CAST(v AS VARCHAR) AS value FROM ab"
+)
+
+# Malformed lines of every matrix with the first failing check: too few fields, then a row
+# or column that is not a signed 64-bit integer, then a value that is not a number.
+MALFORMED_LINES_SQL = r"""
+WITH f AS (SELECT matrix, path, line, string_split(line, ',') AS p FROM coo_lines),
+t AS (
+  SELECT matrix, path, line, len(p) AS nf,
+         regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a,
+         regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS b,
+         regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS c
+  FROM f),
+r AS (
+  SELECT matrix, path, line,
+    CASE WHEN nf < 3 THEN 'fields'
+         WHEN NOT regexp_full_match(a, '[+-]?[0-9]+') OR TRY_CAST(a AS BIGINT) IS NULL THEN 'row'
+         WHEN NOT regexp_full_match(b, '[+-]?[0-9]+') OR TRY_CAST(b AS BIGINT) IS NULL THEN 'column'
+         WHEN NOT regexp_full_match(c, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)') THEN 'value'
+    END AS reason
+  FROM t)
+SELECT matrix, path, line, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -229,19 +229,19 @@ def incremental_word_count_merge_query(spark: SparkSession, tables_dir: str) ->
 # ligature), and stripped of U+0000..U+0020 at both ends.
 WORDS_SQL = r"""
 WITH lines AS (
-  SELECT file_id, folder_id, topic, arrived_at, unnest(
+  SELECT file_id, folder_id, topic, arrived_at, modified_at, unnest(
     CASE WHEN content = '' THEN []::VARCHAR[]
          ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END
   ) AS line
   FROM text_files WHERE content IS NOT NULL),
 tokens AS (
-  SELECT file_id, folder_id, topic, arrived_at, unnest(
+  SELECT file_id, folder_id, topic, arrived_at, modified_at, unnest(
     CASE WHEN line = '' THEN ['']
          WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
          ELSE string_split(rtrim(line, ','), ',') END) AS token
   FROM lines),
 words AS (
-  SELECT file_id, folder_id, topic, arrived_at, token,
+  SELECT file_id, folder_id, topic, arrived_at, modified_at, token,
          regexp_replace(upper(replace(replace(token, 'ß', 'SS'), 'ﬁ', 'FI')),
                         '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word
   FROM tokens)
@@ -278,3 +278,41 @@ WORD_COUNT_DEDUPLICATED_SQL = WORDS_SQL.replace(
     "FROM text_files WHERE content IS NOT NULL",
     "FROM (SELECT DISTINCT ON (folder_id, name, content) * FROM text_files) WHERE content IS NOT NULL",
 ) + "SELECT word, count(*) AS n FROM words GROUP BY word"
+
+# Lines of every file, and of chosen folders (paths are folders.path values).
+LINES_SQL = WORDS_SQL + "SELECT line FROM lines"
+HARBOR_BULK_LINES_SQL = WORDS_SQL + (
+    "SELECT l.line FROM lines l JOIN folders f USING (folder_id) "
+    "WHERE f.path IN ('/intake/text/harbor', '/intake/text/bulk')"
+)
+ORCHARD_LINES_SQL = WORDS_SQL + (
+    "SELECT l.line FROM lines l JOIN folders f USING (folder_id) WHERE f.path = '/intake/text/orchard'"
+)
+FOLDER_LINE_LENGTHS_SQL = WORDS_SQL + (
+    "SELECT f.path AS key, CAST(length(l.line) AS BIGINT) AS value FROM lines l JOIN folders f USING (folder_id)"
+)
+LINE_LENGTH_COUNTS_SQL = WORDS_SQL + (
+    "SELECT CAST(length(l.line) AS BIGINT) AS key, count(*) AS value FROM lines l JOIN folders f USING (folder_id) "
+    "WHERE f.path IN ('/intake/text/harbor', '/intake/text/bulk') GROUP BY 1"
+)
+FILE_TOKENS_SQL = WORDS_SQL + "SELECT file_id AS key, token AS value FROM words"
+WORD_COUNT_TEXT_SQL = WORDS_SQL + (
+    "SELECT word || chr(9) || CAST(count(*) AS VARCHAR) AS value FROM words GROUP BY word"
+)
+DAILY_WORD_COUNT_SQL = WORDS_SQL + (
+    "SELECT CAST(arrived_at AS DATE) AS day, word, count(*) AS n FROM words GROUP BY 1, 2"
+)
+HOURLY_WORD_COUNT_SQL = WORDS_SQL + (
+    "SELECT date_trunc('hour', modified_at) AS window_start, word, count(*) AS n FROM words "
+    "WHERE modified_at IS NOT NULL GROUP BY 1, 2"
+)
+TOP_WORDS_PER_TOPIC_SQL = WORDS_SQL + (
+    "SELECT topic, rank, word, n FROM (SELECT topic, word, count(*) AS n, "
+    "row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, word) AS rank "
+    "FROM words WHERE topic IS NOT NULL GROUP BY topic, word) WHERE rank <= 10"
+)
+INVERTED_INDEX_SQL = WORDS_SQL + "SELECT word, list_sort(list(DISTINCT file_id)) AS files FROM words GROUP BY word"
+SORTED_WORD_COUNT_TEXT_SQL = WORDS_SQL + (
+    "SELECT row_number() OVER (ORDER BY word) AS pos, word || chr(9) || CAST(n AS VARCHAR) AS value "
+    "FROM (SELECT word, count(*) AS n FROM words GROUP BY word)"
+)

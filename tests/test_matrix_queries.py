@@ -41,6 +41,7 @@ SQL_CHECKED = [
     (mq.duplicate_cells_query, mq.DUPLICATE_CELLS_SQL),
     (mq.zero_product_cells_query, mq.ZERO_CELLS_SQL),
     (mq.join_key_fanout_query, mq.FANOUT_SQL),
+    (mq.cell_text_sink_query, mq.CELL_TEXT_SQL),
 ]
 
 LOW = "".join(chr(c) for c in range(0x21))
@@ -103,6 +104,7 @@ def test_quarantine_reasons(spark, tables_dir, lines):
     got = Counter(tuple(r) for r in mq.coo_validate_query(spark, tables_dir).collect())
     want = Counter((r["matrix"], r["path"], r["line"], reason(r["line"])) for r in lines if reason(r["line"]))
     assert got == want
+    assert same_rows(mq.coo_validate_query(spark, tables_dir), mq.MALFORMED_LINES_SQL, tables_dir)[0]
 
 
 def test_power_iteration_matches_dense_iteration(spark, tables_dir, lines, clean):

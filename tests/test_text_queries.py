@@ -25,6 +25,16 @@ SQL_CHECKED = [
     (tq.sort_by_word_query, tq.SORT_BY_WORD_SQL),
     (tq.word_length_histogram_query, tq.WORD_LENGTH_HISTOGRAM_SQL),
     (tq.sum_by_key_query, tq.CONTENT_CHARS_BY_FOLDER_SQL),
+    (tq.map_records_query, tq.FOLDER_LINE_LENGTHS_SQL),
+    (tq.flat_map_records_query, tq.FILE_TOKENS_SQL),
+    (tq.keyed_map_reduce_query, tq.LINE_LENGTH_COUNTS_SQL),
+    (tq.keyed_pipeline_query, tq.LINE_LENGTH_COUNTS_SQL),
+    (tq.kv_text_sink_query, tq.WORD_COUNT_TEXT_SQL),
+    (tq.overwrite_output_query, tq.ORCHARD_LINES_SQL),
+    (tq.daily_word_count_partitioned_query, tq.DAILY_WORD_COUNT_SQL),
+    (tq.incremental_word_count_merge_query, tq.WORD_COUNT_SQL),
+    (tq.top_k_words_per_topic_query, tq.TOP_WORDS_PER_TOPIC_SQL),
+    (tq.inverted_index_query, tq.INVERTED_INDEX_SQL),
 ]
 
 

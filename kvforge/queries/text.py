@@ -221,6 +221,62 @@ def incremental_word_count_merge_query(spark: SparkSession, tables_dir: str) ->
     return spark.read.parquet(out)
 
 
+# A file counts as late when it lands this long after its last write at the source.
+LATE_AFTER = "1 day"
+
+
+def intake_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text folder: delivered files, files landing at least a day after their last
+    write, files with unknown write time, files landing after the folder was retired, and
+    redeliveries (a second copy of the same folder, name and text).
+
+    The counts are made per folder id and joined to the folder table (broadcast after a
+    size check); redeliveries are counted from a grouped count per distinct file.
+    """
+    files = _files(spark, tables_dir, "folder_id", "name", "content", "modified_at", "arrived_at")
+    folders = broadcast_if_small(
+        tables.folders(spark, tables_dir).where(F.col("kind") == "text").select("folder_id", "path", "retired_at"),
+        1_000_000,
+    )
+    late = F.col("arrived_at") >= F.col("modified_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    per_folder = files.groupBy("folder_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(late, 1)).alias("late_files"),
+        F.count(F.when(F.col("modified_at").isNull(), 1)).alias("unknown_write_time"),
+    )
+    copies = (
+        files.groupBy(
+            "folder_id",
+            "name",
+            F.sha2(F.coalesce(F.col("content"), F.lit("")), 256).alias("_digest"),
+            F.col("content").isNull().alias("_missing"),
+        )
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("folder_id")
+        .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("redeliveries"))
+    )
+    after = (
+        files.select("folder_id", "arrived_at")
+        .join(folders.where(F.col("retired_at").isNotNull()), "folder_id")
+        .where(F.col("arrived_at") > F.col("retired_at"))
+        .groupBy("folder_id")
+        .agg(F.count(F.lit(1)).alias("after_retirement"))
+    )
+    return (
+        per_folder.join(copies, "folder_id")
+        .join(after, "folder_id", "left")
+        .join(folders, "folder_id")
+        .select(
+            F.col("path").alias("folder"),
+            "files",
+            "late_files",
+            "unknown_write_time",
+            F.coalesce(F.col("after_retirement"), F.lit(0)).cast("bigint").alias("after_retirement"),
+            "redeliveries",
+        )
+    )
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------------------
 
 # Words of every file: lines cut at LF/CR/CRLF (a final break starts no line, empty text has
@@ -316,3 +372,15 @@ SORTED_WORD_COUNT_TEXT_SQL = WORDS_SQL + (
     "SELECT row_number() OVER (ORDER BY word) AS pos, word || chr(9) || CAST(n AS VARCHAR) AS value "
     "FROM (SELECT word, count(*) AS n FROM words GROUP BY word)"
 )
+# Per text folder: files, late files, unknown write times, arrivals after retirement and
+# redeliveries (rows beyond the first of each distinct name and text).
+INTAKE_REPORT_SQL = """
+SELECT f.path AS folder, count(*) AS files,
+       count(*) FILTER (WHERE t.arrived_at >= t.modified_at + INTERVAL 1 DAY) AS late_files,
+       count(*) FILTER (WHERE t.modified_at IS NULL) AS unknown_write_time,
+       count(*) FILTER (WHERE f.retired_at IS NOT NULL AND t.arrived_at > f.retired_at) AS after_retirement,
+       count(*) - count(DISTINCT (t.name, t.content)) AS redeliveries
+FROM text_files t JOIN folders f USING (folder_id)
+WHERE f.kind = 'text'
+GROUP BY f.path
+"""

@@ -35,6 +35,7 @@ SQL_CHECKED = [
     (tq.incremental_word_count_merge_query, tq.WORD_COUNT_SQL),
     (tq.top_k_words_per_topic_query, tq.TOP_WORDS_PER_TOPIC_SQL),
     (tq.inverted_index_query, tq.INVERTED_INDEX_SQL),
+    (tq.intake_report_query, tq.INTAKE_REPORT_SQL),
 ]
 
 
@@ -235,3 +236,27 @@ def test_daily_partitions(spark, tables_dir, files):
             want[(f["arrived_at"].date(), w)] += 1
     got = {(r.day, r.word): r.n for r in tq.daily_word_count_partitioned_query(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+def test_intake_report_brute_force(spark, tables_dir, files):
+    import datetime as dt
+
+    folders = {r["folder_id"]: r for r in pq.read_table(os.path.join(tables_dir, "folders.parquet")).to_pylist()}
+    want = {}
+    seen = set()
+    for f in files:
+        folder = folders[f["folder_id"]]
+        row = want.setdefault(folder["path"], [0, 0, 0, 0, 0])
+        row[0] += 1
+        if f["modified_at"] is not None and f["arrived_at"] >= f["modified_at"] + dt.timedelta(days=1):
+            row[1] += 1
+        if f["modified_at"] is None:
+            row[2] += 1
+        if folder["retired_at"] is not None and f["arrived_at"] > folder["retired_at"]:
+            row[3] += 1
+        key = (f["folder_id"], f["name"], f["content"])
+        if key in seen:
+            row[4] += 1
+        seen.add(key)
+    got = {r.folder: list(r)[1:] for r in tq.intake_report_query(spark, tables_dir).collect()}
+    assert got == want

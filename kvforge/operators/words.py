@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvforge.functions.text import code_points, file_lines, line_tokens, line_words
+from kvforge.functions.text import code_points, file_lines, line_words
 from kvforge.operators.tokens import words_of_files
 from kvforge.session import broadcast_if_small
 
@@ -198,8 +198,3 @@ def content_chars_by_folder(files: DataFrame, folders: DataFrame) -> DataFrame:
     return sums.withColumnRenamed("key", "folder_id").join(paths, "folder_id").select(
         F.col("path").alias("key"), "n"
     )
-
-
-def tokens_of_line(line: Column) -> Column:
-    """Comma fields of a line (re-exported for user maps)."""
-    return line_tokens(line)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvforge.operators.matrix import partial_products, sum_by_cell
-from kvforge.operators.tokens import words_of_lines
+from kvforge.operators.tokens import words_of_files, words_of_lines
 from kvforge.operators.words import count_words, word_count
 from kvforge.plans.keyed import KeyedJob, MapFn
-from kvforge.sources.coo import classify_lines, read_cells
+from kvforge.sources.coo import classify_lines, read_cells, read_coo
 from kvforge.sources.sinks import write_cells, write_key_values
 from kvforge.sources.text import read_lines
 
@@ -66,8 +66,8 @@ def matrix_multiply_job(
     bad = first_malformed(spark, [left_dir, right_dir])
     if bad:
         raise ValueError(f"malformed matrix line ({bad[0]}): {bad[1]!r}")
-    left = _entries(spark, left_dir)
-    right = _entries(spark, right_dir)
+    left = read_coo(spark, left_dir)
+    right = read_coo(spark, right_dir)
     write_cells(partial_products(left, right), stage_dir, mode="overwrite")
     if not stage_complete(spark, stage_dir):
         raise RuntimeError(f"stage folder {stage_dir} was not committed")
@@ -75,12 +75,6 @@ def matrix_multiply_job(
     return write_cells(cells, output_dir, mode="overwrite", ordered=True)
 
 
-def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    from kvforge.sources.coo import read_coo
-
-    return read_coo(spark, folder)
-
-
 def keyed_file_job(
     spark: SparkSession,
     inputs: Sequence[str],
@@ -98,8 +92,6 @@ def keyed_file_job(
 def daily_word_counts(files: DataFrame, day_of: str = "arrived_at") -> DataFrame:
     """``(day, word, n)``: word counts per calendar day of ``day_of``."""
     dated = files.select(F.to_date(F.col(day_of)).alias("day"), "content")
-    from kvforge.operators.tokens import words_of_files
-
     return count_words(words_of_files(dated, keep=("day",)), ("day",))
 
 

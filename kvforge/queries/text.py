@@ -174,7 +174,9 @@ def keyed_pipeline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     (line length, 1); the reduce sums per length; the result is written as text and the
     written folder is read back as (key, value).
     """
-    to_length = lambda r: {"key": code_points(r.line), "value": F.lit(1).cast("bigint")}
+    def to_length(r):
+        return {"key": code_points(r.line), "value": F.lit(1).cast("bigint")}
+
     job = (
         KeyedJob(spark)
         .input(_lines_in_folders(spark, tables_dir, [HARBOR]), map=to_length)

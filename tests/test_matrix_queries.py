@@ -10,7 +10,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import same_rows

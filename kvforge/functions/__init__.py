@@ -10,6 +10,7 @@ from kvforge.functions.text import (
     LOW_CHARS,
     code_points,
     file_lines,
+    has_tokens,
     line_tokens,
     line_words,
     strip_low,
@@ -21,6 +22,7 @@ __all__ = [
     "code_points",
     "double_text",
     "file_lines",
+    "has_tokens",
     "line_tokens",
     "line_words",
     "positive_zero",

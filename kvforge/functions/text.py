@@ -51,6 +51,11 @@ def line_tokens(line) -> Column:
     )
 
 
+def has_tokens(content) -> Column:
+    """Whether a file's text gives at least one token (any line with a comma field)."""
+    return F.exists(file_lines(content), lambda line: F.size(line_tokens(line)) > 0)
+
+
 def strip_low(text) -> Column:
     """Remove every character at or below U+0020 from both ends."""
     return F.btrim(as_column(text), F.lit(LOW_CHARS))

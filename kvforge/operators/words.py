@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvforge.functions.text import code_points, file_lines, line_words
+from kvforge.functions.text import code_points, file_lines, has_tokens, line_words
 from kvforge.operators.tokens import words_of_files
 from kvforge.session import broadcast_if_small
 
@@ -73,16 +73,20 @@ def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
     tf = tokens of the word in the file / tokens of the file; idf = ln(N / df) with N the
     number of files with at least one token. The file totals use a window per file over the
-    (file, word) counts. N is one number, counted from the distinct file ids of the tokens
-    (partially aggregated per task) and read on the driver. The join with document
-    frequencies is on the word; adaptive skew handling splits the partitions of hot words.
+    (file, word) counts. Document frequencies are counted from the same (file, word)
+    counts, so the files are tokenized and shuffled once and both branches read that one
+    shuffle. N is one number, counted from the file rows without splitting them into
+    tokens, and read on the driver. The join with document frequencies is on the word;
+    adaptive skew handling splits the partitions of hot words.
     """
-    tokens = words_of_files(files, keep=(id_col,))
+    tokens = words_of_files(files, keep=(id_col,)).where(F.col("word").isNotNull())
     per_file = count_words(tokens, (id_col,)).withColumnRenamed("n", "tf_n")
     total = F.sum("tf_n").over(Window.partitionBy(id_col))
     with_tf = per_file.withColumn("tf", F.col("tf_n") / total)
-    df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_files = tokens.select(id_col).distinct().count()
+    # Files where the word has a token; reading tf_n keeps this branch on the same
+    # (file, word, tf_n) aggregate, so Spark reuses its shuffle instead of tokenizing again.
+    df = per_file.groupBy("word").agg(F.count_if(F.col("tf_n") > 0).alias("df"))
+    n_files = files.where(has_tokens(F.col("content"))).select(id_col).distinct().count()
     idf = F.log(F.lit(float(n_files)) / F.col("df"))
     return (
         with_tf.join(df, "word")

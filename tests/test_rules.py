@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from kvforge.functions import double_text, file_lines, line_tokens, word_of
+from kvforge.functions import double_text, file_lines, has_tokens, line_tokens, word_of
 from kvforge.operators import matrix as mx
 from kvforge.sources.coo import classify_lines, coo_entries, read_cells
 from kvforge.sources.sinks import cell_lines, write_cells
@@ -50,6 +50,17 @@ def test_lines_of_text(spark):
     assert got == [["a", "b", "c", "", "d"], ["x"], [], [""], ["p", ""], None, ["q"]]
 
 
+def test_has_tokens_agrees_with_tokenizing(spark):
+    texts = ["", "\n", ",", ",\n,,", ",\r\n", "\n\n", ",,\n", "a", " ", ",a", "\r", ",\r,\n", None]
+    df = one_column(spark, texts)
+    rows = df.select(
+        has_tokens(F.col("s")).alias("has"),
+        F.size(F.flatten(F.transform(file_lines(F.col("s")), line_tokens))).alias("n"),
+    ).collect()
+    assert [r["has"] for r in rows[:-1]] == [r["n"] > 0 for r in rows[:-1]]
+    assert [r["has"] for r in rows] == [False, True, False, False, False, True, False, True, True, True, True, False, None]
+
+
 def test_double_text(spark):
     values = [7.0, 1e7, 1e-4, 0.001, 123456.75, -0.0, 0.0, float("nan"), float("-inf"), 2.5, 9999999.75]
     df = spark.createDataFrame([(v,) for v in values], "v double")

@@ -160,7 +160,7 @@ def flat_reduce_groups(
         lhs = left.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
         rhs = right.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
     spark = tagged.sparkSession
-    rows = left.count() + right.count()
+    rows = tagged.where(F.col(tag).isin(left_tag, right_tag)).count()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_call))
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
     lhs = lhs.withColumn("_bucket", bucket)

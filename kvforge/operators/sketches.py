@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,15 +28,24 @@ def heavy_hitters(
     Candidates come from Spark's frequent-items sketch with support ``floor``: it keeps
     at most ``1 / floor`` counters per task and misses no value above ``floor``. The
     candidates (a list bounded by ``1 / floor``) are then counted exactly in a second
-    pass, so every value at or above ``report`` is found and no value below it is reported.
+    pass, which also counts all rows, so every value at or above ``report`` is found and no
+    value below it is reported. The second pass groups every row that is not a candidate
+    under one NULL key, so its result has at most ``1 / floor + 1`` rows.
     """
-    total = df.count()
     found = df.stat.freqItems([col], support=floor).first()
     candidates = list(found[0]) if found else []
-    if not candidates or total == 0:
+    if not candidates:
         return df.sparkSession.createDataFrame([], f"{col} string, estimate double")
-    counted = df.where(F.col(col).isin(candidates)).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.where(F.col("_n") >= report * total).select(col, F.col("_n").cast("double").alias("estimate"))
+    hit = F.col(col).isin(candidates)
+    counted = df.groupBy(F.when(hit, F.col(col)).alias(col), F.coalesce(hit, F.lit(False)).alias("_hit")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    total = F.sum("_n").over(Window.partitionBy())
+    return (
+        counted.withColumn("_total", total)
+        .where(F.col("_hit") & (F.col("_n") >= report * F.col("_total")))
+        .select(col, F.col("_n").cast("double").alias("estimate"))
+    )
 
 
 def approx_quantiles(

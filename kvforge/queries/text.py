@@ -386,3 +386,67 @@ FROM text_files t JOIN folders f USING (folder_id)
 WHERE f.kind = 'text'
 GROUP BY f.path
 """
+
+# Words of each line, kept together as a list so positions within a line are known.
+LINE_WORDS_SQL = r"""
+WITH lines AS (
+  SELECT file_id, unnest(
+    CASE WHEN content = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END
+  ) AS line
+  FROM text_files WHERE content IS NOT NULL),
+line_tokens AS (
+  SELECT file_id, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS tokens
+  FROM lines),
+line_words AS (
+  SELECT file_id, line, tokens,
+         list_transform(tokens, lambda t: regexp_replace(upper(replace(replace(t, 'ß', 'SS'), 'ﬁ', 'FI')),
+                                                         '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS w
+  FROM line_tokens)
+"""
+
+BIGRAM_COUNT_SQL = LINE_WORDS_SQL + """
+SELECT pair[1] AS first, pair[2] AS second, count(*) AS n
+FROM (SELECT unnest(list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]])) AS pair FROM line_words)
+GROUP BY pair[1], pair[2]
+"""
+
+# Pairs one or two positions apart in a line, unordered (smaller word first).
+WORD_COOCCURRENCE_SQL = LINE_WORDS_SQL + """
+SELECT least(pair[1], pair[2]) AS w1, greatest(pair[1], pair[2]) AS w2, count(*) AS n
+FROM (SELECT unnest(list_concat(
+        list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]]),
+        list_transform(range(1, len(w) - 1), lambda i: [w[i], w[i + 2]]))) AS pair
+      FROM line_words)
+GROUP BY least(pair[1], pair[2]), greatest(pair[1], pair[2])
+"""
+
+LINE_STATS_SQL = LINE_WORDS_SQL + """,
+per_line AS (
+  SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines,
+         sum(len(tokens)) AS tokens, max(len(tokens)) AS max_tokens
+  FROM line_words GROUP BY file_id),
+per_word AS (
+  SELECT file_id, count(*) FILTER (WHERE word = '') AS empty_tokens, count(DISTINCT word) AS words
+  FROM (SELECT file_id, unnest(w) AS word FROM line_words) GROUP BY file_id)
+SELECT f.file_id,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(l.lines, 0) END AS lines,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(l.empty_lines, 0) END AS empty_lines,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(l.tokens, 0) END AS tokens,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(p.empty_tokens, 0) END AS empty_tokens,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(p.words, 0) END AS words,
+       CASE WHEN f.content IS NULL THEN NULL ELSE coalesce(l.max_tokens, 0) END AS max_tokens
+FROM text_files f LEFT JOIN per_line l USING (file_id) LEFT JOIN per_word p USING (file_id)
+"""
+
+TF_IDF_SQL = WORDS_SQL + """,
+per_file AS (SELECT file_id, word, count(*) AS c FROM words GROUP BY file_id, word),
+totals AS (SELECT file_id, sum(c) AS t FROM per_file GROUP BY file_id),
+doc_freq AS (SELECT word, count(*) AS d FROM per_file GROUP BY word),
+n_files AS (SELECT count(DISTINCT file_id) AS n FROM per_file)
+SELECT p.file_id, p.word, p.c / t.t AS tf, ln(n.n / d.d) AS idf, (p.c / t.t) * ln(n.n / d.d) AS weight
+FROM per_file p JOIN totals t USING (file_id) JOIN doc_freq d USING (word) CROSS JOIN n_files n
+"""

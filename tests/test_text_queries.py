@@ -36,6 +36,10 @@ SQL_CHECKED = [
     (tq.top_k_words_per_topic_query, tq.TOP_WORDS_PER_TOPIC_SQL),
     (tq.inverted_index_query, tq.INVERTED_INDEX_SQL),
     (tq.intake_report_query, tq.INTAKE_REPORT_SQL),
+    (tq.bigram_count_query, tq.BIGRAM_COUNT_SQL),
+    (tq.word_cooccurrence_query, tq.WORD_COOCCURRENCE_SQL),
+    (tq.line_stats_per_file_query, tq.LINE_STATS_SQL),
+    (tq.tf_idf_query, tq.TF_IDF_SQL),
 ]
 
 

@@ -18,6 +18,8 @@ from kvforge.functions.text import file_lines
 from kvforge.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
+# File offset tables (one row per file) are broadcast up to this many files.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def _offsets(counts: DataFrame, part: str, n: str) -> DataFrame:
@@ -46,14 +48,18 @@ def number_lines_by_file(spark: SparkSession, path: str, pos: str = "pos") -> Da
     """Lines of the files in a folder, numbered from 1 in file-name order, then line order.
 
     Each file is read whole (``wholetext``), so its line order is known; the file offsets
-    come from a table with one row per file.
+    come from a table with one row per file. It is broadcast when the folder's file listing
+    (known before any data is read) has at most ``MAX_BROADCAST_FILES`` files, and joined by
+    a shuffle beyond that.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("_file"), F.col("value")
     )
     lines = files.select("_file", F.posexplode(file_lines(F.col("value"))).alias("_k", "value"))
     counts = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.broadcast(_offsets(counts, "_file", "_n"))
+    offsets = _offsets(counts, "_file", "_n")
+    if len(files.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return lines.join(offsets, "_file").select(
         (F.col("_start") + F.col("_k") + 1).cast("bigint").alias(pos), "value"
     )

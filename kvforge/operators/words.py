@@ -61,11 +61,12 @@ def document_frequency(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 def inverted_index(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """``(word, files)``: ascending, distinct ids of the files holding the word.
 
-    The (file, word) pairs are made distinct first, spread by both columns, so the list of
-    a hot word is merged from partial lists rather than built from its raw tokens.
+    One shuffle: each task first collects the distinct file ids of each word among its own
+    rows (a partial ``collect_set``), so a hot word reaches its reducer as one small set
+    per task rather than as its raw tokens, and the sets are merged there.
     """
-    pairs = words_of_files(files, keep=(id_col,)).select("word", id_col).distinct()
-    return pairs.groupBy("word").agg(F.array_sort(F.collect_list(id_col)).alias("files"))
+    words = words_of_files(files, keep=(id_col,))
+    return words.groupBy("word").agg(F.array_sort(F.collect_set(id_col)).alias("files"))
 
 
 def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:

@@ -61,3 +61,19 @@ def test_row_sums_use_partial_aggregation(spark, small):
     text = plan(mq.reduce_groups_query(spark, small))
     assert "partial_sum" in text
     assert_no_slow_paths(text)
+
+
+def test_tf_idf_tokenizes_files_once(spark, small):
+    df = tq.tf_idf_query(spark, small)
+    df.collect()
+    text = plan(df)
+    final = text[: text.index("Initial Plan")] if "Initial Plan" in text else text
+    assert "ReusedExchange" in final
+    assert_no_slow_paths(text)
+
+
+def test_inverted_index_shuffles_once(spark, small):
+    text = plan(tq.inverted_index_query(spark, small))
+    assert "partial_collect_set" in text
+    assert text.count("Arguments: hashpartitioning") == 1
+    assert_no_slow_paths(text)

@@ -450,3 +450,31 @@ n_files AS (SELECT count(DISTINCT file_id) AS n FROM per_file)
 SELECT p.file_id, p.word, p.c / t.t AS tf, ln(n.n / d.d) AS idf, (p.c / t.t) * ln(n.n / d.d) AS weight
 FROM per_file p JOIN totals t USING (file_id) JOIN doc_freq d USING (word) CROSS JOIN n_files n
 """
+
+# Multinomial naive Bayes with add-one smoothing: train on files with a topic, predict the
+# highest-scoring topic (ties to the smaller name) for files without one that have a token.
+NAIVE_BAYES_SQL = WORDS_SQL + """,
+train AS (SELECT word, topic FROM words WHERE topic IS NOT NULL),
+vocab AS (SELECT DISTINCT word FROM train),
+v AS (SELECT count(*) AS nv FROM vocab),
+docs AS (SELECT topic, count(*) AS nd FROM text_files WHERE topic IS NOT NULL GROUP BY topic),
+priors AS (SELECT topic, ln(nd / sum(nd) OVER ()) AS lp FROM docs),
+topic_tokens AS (SELECT topic, count(*) AS c_t FROM train GROUP BY topic),
+word_topic AS (SELECT word, topic, count(*) AS c FROM train GROUP BY word, topic),
+test_counts AS (SELECT file_id, word, count(*) AS cnt FROM words WHERE topic IS NULL GROUP BY file_id, word),
+test_files AS (SELECT DISTINCT file_id FROM test_counts),
+word_scores AS (
+  SELECT tc.file_id, p.topic,
+         sum(tc.cnt * ln((coalesce(wt.c, 0) + 1) / (coalesce(tt.c_t, 0) + v.nv))) AS s
+  FROM test_counts tc JOIN vocab USING (word) CROSS JOIN priors p CROSS JOIN v
+  LEFT JOIN topic_tokens tt ON tt.topic = p.topic
+  LEFT JOIN word_topic wt ON wt.word = tc.word AND wt.topic = p.topic
+  GROUP BY tc.file_id, p.topic),
+scores AS (
+  SELECT tf.file_id, p.topic, p.lp + coalesce(ws.s, 0) AS score
+  FROM test_files tf CROSS JOIN priors p
+  LEFT JOIN word_scores ws ON ws.file_id = tf.file_id AND ws.topic = p.topic)
+SELECT file_id, topic FROM (
+  SELECT file_id, topic, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, topic) AS r FROM scores)
+WHERE r = 1
+"""

@@ -40,6 +40,7 @@ SQL_CHECKED = [
     (tq.word_cooccurrence_query, tq.WORD_COOCCURRENCE_SQL),
     (tq.line_stats_per_file_query, tq.LINE_STATS_SQL),
     (tq.tf_idf_query, tq.TF_IDF_SQL),
+    (tq.topic_naive_bayes_query, tq.NAIVE_BAYES_SQL),
 ]
 
 

@@ -451,17 +451,18 @@ SELECT p.file_id, p.word, p.c / t.t AS tf, ln(n.n / d.d) AS idf, (p.c / t.t) * l
 FROM per_file p JOIN totals t USING (file_id) JOIN doc_freq d USING (word) CROSS JOIN n_files n
 """
 
-# Multinomial naive Bayes with add-one smoothing: train on files with a topic, predict the
-# highest-scoring topic (ties to the smaller name) for files without one that have a token.
-NAIVE_BAYES_SQL = WORDS_SQL + """,
-train AS (SELECT word, topic FROM words WHERE topic IS NOT NULL),
+# Multinomial naive Bayes with add-one smoothing: train on the files the first condition
+# selects, predict the highest-scoring topic (ties to the smaller name) for the files the
+# second condition selects that have a token.
+_NAIVE_BAYES_PREDICTIONS = """,
+train AS (SELECT word, topic FROM words WHERE {train}),
 vocab AS (SELECT DISTINCT word FROM train),
 v AS (SELECT count(*) AS nv FROM vocab),
-docs AS (SELECT topic, count(*) AS nd FROM text_files WHERE topic IS NOT NULL GROUP BY topic),
+docs AS (SELECT topic, count(*) AS nd FROM text_files WHERE {train} GROUP BY topic),
 priors AS (SELECT topic, ln(nd / sum(nd) OVER ()) AS lp FROM docs),
 topic_tokens AS (SELECT topic, count(*) AS c_t FROM train GROUP BY topic),
 word_topic AS (SELECT word, topic, count(*) AS c FROM train GROUP BY word, topic),
-test_counts AS (SELECT file_id, word, count(*) AS cnt FROM words WHERE topic IS NULL GROUP BY file_id, word),
+test_counts AS (SELECT file_id, word, count(*) AS cnt FROM words WHERE {test} GROUP BY file_id, word),
 test_files AS (SELECT DISTINCT file_id FROM test_counts),
 word_scores AS (
   SELECT tc.file_id, p.topic,
@@ -473,8 +474,28 @@ word_scores AS (
 scores AS (
   SELECT tf.file_id, p.topic, p.lp + coalesce(ws.s, 0) AS score
   FROM test_files tf CROSS JOIN priors p
-  LEFT JOIN word_scores ws ON ws.file_id = tf.file_id AND ws.topic = p.topic)
-SELECT file_id, topic FROM (
-  SELECT file_id, topic, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, topic) AS r FROM scores)
-WHERE r = 1
+  LEFT JOIN word_scores ws ON ws.file_id = tf.file_id AND ws.topic = p.topic),
+predicted AS (
+  SELECT file_id, topic FROM (
+    SELECT file_id, topic, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, topic) AS r FROM scores)
+  WHERE r = 1)
 """
+
+NAIVE_BAYES_SQL = (
+    WORDS_SQL
+    + _NAIVE_BAYES_PREDICTIONS.format(train="topic IS NOT NULL", test="topic IS NULL")
+    + "SELECT file_id, topic FROM predicted"
+)
+
+# Held out: files with a topic and a file_id that is a multiple of 5.
+CLASSIFIER_ACCURACY_SQL = (
+    WORDS_SQL
+    + _NAIVE_BAYES_PREDICTIONS.format(
+        train="topic IS NOT NULL AND file_id % 5 <> 0", test="topic IS NOT NULL AND file_id % 5 = 0"
+    )
+    + """
+SELECT count(*) AS test_files, count(*) FILTER (WHERE p.topic = t.topic) AS correct,
+       count(*) FILTER (WHERE p.topic = t.topic) / count(*) AS accuracy
+FROM predicted p JOIN text_files t USING (file_id)
+"""
+)

@@ -41,6 +41,7 @@ SQL_CHECKED = [
     (tq.line_stats_per_file_query, tq.LINE_STATS_SQL),
     (tq.tf_idf_query, tq.TF_IDF_SQL),
     (tq.topic_naive_bayes_query, tq.NAIVE_BAYES_SQL),
+    (tq.topic_classifier_accuracy_query, tq.CLASSIFIER_ACCURACY_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from kvforge.llm.contamination import drop_contaminated
 from kvforge.llm.exact_copies import drop_copies
 from kvforge.llm.near_copies import drop_near_copies
 from kvforge.llm.packing import pack, token_pieces
-from kvforge.llm.quality import drop_poor, fit_quality
+from kvforge.llm.quality import drop_poor
 from kvforge.llm.queries import GOOD, tokenizer_path
 from kvforge.session import scratch_dir
 from kvforge.tables import table
@@ -21,7 +21,7 @@ from kvforge.tables import table
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on all labelled ones, doesn't reject."""
-    return drop_poor(docs, fit_quality(docs, table(spark, tables_dir, "labels")), GOOD)
+    return drop_poor(docs, table(spark, tables_dir, "labels"), GOOD)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

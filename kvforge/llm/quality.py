@@ -88,23 +88,34 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
 
+def text_statistics(text: Column) -> Column:
+    """The statistics of each text as an array of doubles; a null text counts as an empty one."""
+
+    @arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py() or b"") for t in texts], pa.list_(pa.float64()))
+
+    return measure(text.cast("binary"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
-    """Fit on all of ``docs (doc_id, text)`` that ``labels (doc_id, quality)`` marks 0 or 1.
+    """Fit on all of ``docs (doc_id, statistics)`` that ``labels (doc_id, quality)`` marks 0 or 1.
 
     Rows without a label, and nulls in either table, are left out; a repeated row counts again.
     A class without rows takes the other's place, so that every score is even. Tasks send sums
     only, a fixed number of them whatever the size of the tables.
     """
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marked, "doc_id").select("quality", "text")
+    rows = docs.select("doc_id", "statistics").join(marked, "doc_id").select("quality", "statistics")
     size = len(statistics(b""))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size + 1, size + 1))
         for batch in batches:
-            for quality, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                row = np.append(1.0, statistics(text.as_py() or b""))
-                sums[quality] += np.outer(row, row)
+            quality = batch.column(0).to_numpy()
+            found = np.column_stack([np.ones(len(quality)), batch.column(1).flatten().to_numpy().reshape(-1, size)])
+            for k in (0, 1):
+                sums[k] += found[quality == k].T @ found[quality == k]
         yield pa.RecordBatch.from_pydict({"at": np.arange(sums.size), "total": sums.ravel()})
 
     found = rows.mapInArrow(add_up, "at bigint, total double").groupBy("at").agg(F.sum("total")).collect()
@@ -118,17 +129,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE
     return Discriminant.fit(sums[:, 0, 0], sums[:, 0, 1:], sums[:, 1:, 1:], shrinkage)
 
 
-def quality_score(text: Column, model: Discriminant) -> Column:
-    """The likelihood, 0 to 1, that a text is of class 1. A null text is scored as an empty one."""
+def quality_score(statistics: Column, model: Discriminant) -> Column:
+    """The likelihood, 0 to 1, that a text with these statistics is of class 1."""
 
     @arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        rows = np.array([statistics(t.as_py() or b"") for t in texts]).reshape(-1, model.means.shape[1])
-        return pa.array(model.score(rows), pa.float64())
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(model.score(rows.flatten().to_numpy().reshape(-1, model.means.shape[1])), pa.float64())
 
-    return score(text.cast("binary"))
+    return score(statistics)
 
 
-def drop_poor(docs: DataFrame, model: Discriminant, least: float) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text scores ``least`` or more."""
-    return docs.where(quality_score(docs["text"], model) >= least)
+def drop_poor(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores ``least`` or more by a classifier that
+    is fitted on those with labels."""
+    measured = text_statistics(docs["text"])
+    model = fit_quality(docs.select("doc_id", measured.alias("statistics")), labels)
+    return docs.where(quality_score(measured, model) >= least)

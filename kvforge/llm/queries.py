@@ -16,11 +16,12 @@ from kvforge.llm.exact_copies import exact_groups
 from kvforge.llm.near_copies import near_groups
 from kvforge.llm.packing import pack, token_pieces
 from kvforge.llm.personal_data import personal_spans
-from kvforge.llm.quality import fit_quality, quality_score
+from kvforge.llm.quality import fit_quality, quality_score, text_statistics
+from kvforge.llm.repeated_text import repeated_text
 from kvforge.llm.token_counts import token_count
 from kvforge.llm.url_rules import judge_pages
 from kvforge.llm.warc import mark_revisits, read_archives, write_archives
-from kvforge.session import scratch_dir
+from kvforge.session import checkpoint_root, scratch_dir
 from kvforge.tables import table
 
 # Host, path and what becomes of the pages they fit.
@@ -67,10 +68,11 @@ def held_out(doc_id: Column) -> Column:
 
 def quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for each document, learnt from four fifths of the labels."""
-    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    model = fit_quality(docs, labels.where(~held_out(F.col("doc_id"))))
+    checkpoint_root(spark)
+    docs = table(spark, tables_dir, "documents").select("doc_id", text_statistics(F.col("text")).alias("statistics")).checkpoint()
+    model = fit_quality(docs, table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))))
     return docs.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("statistics"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
@@ -140,3 +142,16 @@ def personal_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             written(F.col("spans")).alias("spans"),
         )
     )
+
+
+def repeated_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    found = repeated_text(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from kvforge.llm.quality import Discriminant, drop_poor, fit_quality, quality_score
+from kvforge.llm.quality import Discriminant, drop_poor, fit_quality, quality_score, text_statistics
 
 
 def test_held_out_texts_are_told_apart(spark, documents, prose):
@@ -12,12 +12,14 @@ def test_held_out_texts_are_told_apart(spark, documents, prose):
     texts = good | poor
     marks = [(n, int(n < 1000)) for n in texts if n % 3] + [(5, None), (None, 1), (77777, 0)]
     docs = documents(texts | {5000: None, 5001: "", 5002: "plain words " * 20000})
-    model = fit_quality(docs, spark.createDataFrame(marks, "doc_id bigint, quality int"))
-    scores = {r.doc_id: r.s for r in docs.select("doc_id", quality_score(docs.text, model).alias("s")).collect()}
+    labels = spark.createDataFrame(marks, "doc_id bigint, quality int")
+    measured = docs.select("doc_id", text_statistics(docs.text).alias("statistics"))
+    model = fit_quality(measured, labels)
+    scores = {r.doc_id: r.s for r in measured.select("doc_id", quality_score(measured.statistics, model).alias("s")).collect()}
     assert all(0 <= s <= 1 for s in scores.values())
     right = [(scores[n] >= 0.5) == (n < 1000) for n in texts if n % 3 == 0]
     assert np.mean(right) > 0.95
-    left = drop_poor(docs, model, 0.5)
+    left = drop_poor(docs, labels, 0.5)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {n for n, s in scores.items() if s >= 0.5}
 
@@ -40,6 +42,7 @@ def test_score_is_the_ratio_of_two_densities():
 def test_without_labels_or_documents_scores_are_even(spark, documents):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     docs = documents({1: "some text", 2: None})
-    model = fit_quality(docs, none)
-    assert [round(r.s, 6) for r in docs.select(quality_score(docs.text, model).alias("s")).collect()] == [0.5, 0.5]
-    assert drop_poor(documents({}), fit_quality(documents({}), none), 0.3).count() == 0
+    measured = docs.select("doc_id", text_statistics(docs.text).alias("statistics"))
+    scores = measured.select(quality_score(measured.statistics, fit_quality(measured, none)).alias("s")).collect()
+    assert [round(r.s, 6) for r in scores] == [0.5, 0.5]
+    assert drop_poor(documents({}), none, 0.3).count() == 0

@@ -35,6 +35,8 @@ PART = 1 << 20
 # Most strings in a snippet: one bit each tells whether it repeats.
 RUN = 32
 
+# Places that are hashed at a time, few enough for a core's cache.
+_CACHED = 1 << 14
 _NONE = np.iinfo(np.int64).max
 _MIX = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -47,18 +49,24 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 
 def _hashes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Hashes of all parts of the text, the least one in each string, and the size of a part."""
-    size, step, part = 1, _ODD, 1 << max((2 * length // 3).bit_length() - 1, 0)
-    found = _MIX[text]
-    while size < part:
-        found = found[:-size] * step + found[size:]
-        size, step = 2 * size, step * step
-    found = _scramble(found)
-    least, span, window = found, 1, length - part + 1
-    while 2 * span <= window:
-        least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    if rest := window - span:
-        least = np.minimum(least[:-rest], least[rest:])
-    return found, least, part
+    part = 1 << max((2 * length // 3).bit_length() - 1, 0)
+    window = length - part + 1
+    hashes, least = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(text) - length + 1, _CACHED):
+        found, size, step = _MIX[text[at : at + _CACHED + length - 1]], 1, int(_ODD)
+        while size < part:
+            found = found[:-size] * np.uint64(step) + found[size:]
+            size, step = 2 * size, step * step % (1 << 64)
+        found = _scramble(found)
+        low, span = found, 1
+        while 2 * span <= window:
+            low, span = np.minimum(low[:-span], low[span:]), 2 * span
+        if rest := window - span:
+            low = np.minimum(low[:-rest], low[rest:])
+        last = at + _CACHED + length > len(text)
+        hashes.append(found if last else found[:_CACHED])
+        least.append(low)
+    return np.concatenate(hashes), np.concatenate(least), part
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -266,7 +274,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
     as earlier than each other; any id is earlier than none. A task holds one document whole.
     """
     checkpoint_root(docs.sparkSession)
-    shards = _shards(docs, shard).repartition("shard").checkpoint()
+    shards = _shards(docs, shard).checkpoint()
     total = shards.agg(F.sum("bytes")).first()[0] or 0
     tasks = total // (5 * meeting) + 1
     no_id = _NONE - 1

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from kvforge.session import checkpoint_root
 
 LENGTH = 50
-# Bytes of text in a shard, snippets that one task compares, and bytes that are sorted at a time.
+# Bytes of text in a shard, bytes of the corpus whose snippets one task compares, and bytes that
+# are sorted at a time.
 SHARD = 2 << 20
-MEETING = 400_000
+MEETING = 8 << 20
 PART = 1 << 20
 # Most strings in a snippet: one bit each tells whether it repeats.
 RUN = 32
@@ -69,6 +70,16 @@ def _hashes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]
     return np.concatenate(hashes), np.concatenate(least), part
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on, which compresses better."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All places from each start on, as many as its size."""
     ends = np.cumsum(sizes)
@@ -276,7 +287,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
     checkpoint_root(docs.sparkSession)
     shards = _shards(docs, shard).checkpoint()
     total = shards.agg(F.sum("bytes")).first()[0] or 0
-    tasks = total // (5 * meeting) + 1
+    tasks = total // meeting + 1
     no_id = _NONE - 1
 
     def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Snippets]:
@@ -299,15 +310,19 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
                 {
                     "task": pa.array(met, pa.int64()),
                     "shard": pa.array([row["shard"]] * len(met), pa.int64()),
-                    "data": pa.array([slots[a:b].astype("<u4").tobytes() for a, b in parts], pa.binary()),
+                    "data": pa.array([_planes(np.diff(slots[a:b].astype("<u4"), prepend=np.uint32(0))) for a, b in parts], pa.binary()),
                 }
             )
 
     def match_hashes(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(d.as_py(), "<u4") for d in table["data"]]
-        ordered = np.sort(np.concatenate(lists))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        bits = [np.packbits(np.isin(x, twice)).tobytes() for x in lists]
+        lists = [np.cumsum(_numbers(d.as_py(), "<u4"), dtype=np.uint32) for d in table["data"]]
+        every = np.concatenate(lists)
+        ordered = np.sort(every)
+        # None of these is beyond the last place, where the largest one itself stands.
+        twice = np.append(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), ordered[-1:])
+        met = np.searchsorted(twice[:-1], every)
+        met = (twice[met] == every) & (met < len(twice) - 1)
+        bits = [np.packbits(x).tobytes() for x in np.split(met, np.cumsum([len(x) for x in lists])[:-1])]
         return pa.table({"shard": table["shard"], "task": table["task"], "kind": pa.array([0] * len(bits), pa.int32()), "data": pa.array(bits, pa.binary())})
 
     def tell_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,16 +338,18 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
                         "task": pa.array([task], pa.int64()),
                         "shard": pa.array([row["shard"]], pa.int64()),
                         "counts": pa.array([found.strings[those].astype(np.uint8).tobytes()], pa.binary()),
-                        "docs": pa.array([earliest[a:b].astype("<i8").tobytes()], pa.binary()),
-                        "text": pa.array([text[_spread(found.starts[those], sizes)].tobytes()], pa.binary()),
+                        "docs": pa.array([_planes(earliest[a:b])], pa.binary()),
+                        "text": pa.array([pa.compress(text[_spread(found.starts[those], sizes)], codec="zstd", asbytes=True)], pa.binary()),
                     }
                 )
 
     def match_snippets(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table[name]), kind)
-        counts = join("counts", np.uint8)
-        bits = _compare(counts, join("docs", "<i8"), join("text", np.uint8), length)
-        ends = np.cumsum([len(x.as_py()) for x in table["counts"]]).tolist()
+        counts = [np.frombuffer(x.as_py(), np.uint8) for x in table["counts"]]
+        docs = np.concatenate([_numbers(x.as_py(), "<i8") for x in table["docs"]])
+        sizes = [int(x.sum()) + len(x) * (length - 1) for x in counts]
+        text = b"".join(pa.decompress(x.as_py(), n, codec="zstd", asbytes=True) for x, n in zip(table["text"], sizes))
+        bits = _compare(np.concatenate(counts), docs, np.frombuffer(text, np.uint8), length)
+        ends = np.cumsum([len(x) for x in counts]).tolist()
         data = [bits[a:b].tobytes() for a, b in zip([0, *ends], ends)]
         return pa.table({"shard": table["shard"], "task": table["task"], "kind": pa.array([1] * len(data), pa.int32()), "data": pa.array(data, pa.binary())})
 
@@ -377,7 +394,8 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
     hashes = shards.mapInArrow(tell_hashes, "task bigint, shard bigint, data binary")
     first = hashes.groupBy("task").applyInArrow(match_hashes, reply).checkpoint()
     snippets = answered(first).mapInArrow(tell_snippets, "task bigint, shard bigint, counts binary, docs binary, text binary")
-    second = snippets.groupBy("task").applyInArrow(match_snippets, reply).checkpoint()
+    # Not saved: within one plan, both uses of the shards read the same shuffle.
+    second = snippets.groupBy("task").applyInArrow(match_snippets, reply)
     return answered(first.unionByName(second)).mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
     )

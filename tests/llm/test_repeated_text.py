@@ -21,7 +21,7 @@ def expected(rows, length):
         yield n, len(text), len(gone), bytes(b for at, b in enumerate(text) if at not in gone)
 
 
-@pytest.mark.parametrize("length,shard,meeting", [(50, 1 << 20, 100_000), (50, 500, 300), (9, 300, 200)])
+@pytest.mark.parametrize("length,shard,meeting", [(50, 1 << 20, 1 << 20), (50, 500, 1500), (9, 300, 1000)])
 def test_removed_bytes_match_brute_force(documents, prose, length, shard, meeting):
     draw = random.Random(length + shard)
     rows = []

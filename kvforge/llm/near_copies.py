@@ -28,8 +28,9 @@ BITS = 64
 SEED = 42
 # Characters of a text whose words are held at a time.
 PIECE = 1 << 20
-# Variants that a task holds at a time.
+# Variants in a cell, and those of them that its task holds at a time.
 CELL = 2_000_000
+HELD = 400_000
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -155,7 +156,7 @@ def near_links(prints: DataFrame, max_distance: int = 4, cell: int = CELL) -> Da
         values = table.column(0).to_numpy().view(np.uint64)
         flipped = np.bitwise_count((values & np.uint64(low)) ^ table.column(1).to_numpy().view(np.uint64))
         root = np.arange(len(values))
-        for a, b in _meetings(values, half - flipped.astype(np.int64), list(range(bits, BITS)), cell):
+        for a, b in _meetings(values, half - flipped.astype(np.int64), list(range(bits, BITS)), min(cell, HELD)):
             close = np.bitwise_count(values[a] ^ values[b]) <= max_distance
             root = _roots(len(values), np.concatenate([np.arange(len(values)), a[close]]), np.concatenate([root, b[close]]))
         linked = np.flatnonzero(root != np.arange(len(values)))

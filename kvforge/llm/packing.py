@@ -8,12 +8,12 @@ find their places by their rank among those of their length, all on the cluster.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from kvforge.llm.tokenizer import codec, encode, read_tokenizer
 from kvforge.session import checkpoint_root
@@ -21,9 +21,9 @@ from kvforge.session import checkpoint_root
 CAPACITY = 1024
 # Pieces of one length that are ranked in one task.
 RANKED = 50_000
-_PIECES = pa.list_(
-    pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids", pa.binary())])
-)
+# Documents whose pieces a task holds at a time.
+_DOCS = 100
+_TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.binary())
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 2) -> DataFrame:
@@ -35,20 +35,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
-    def cut(text: str | None) -> list[dict]:
+    def cut(text: str | None) -> list[tuple[int, int, int, bytes]]:
         ids = np.append(encode(codec(content.value), text or ""), end_id).astype("<u4")
         first = len(ids) % capacity or capacity
         edges = [0, *range(first, len(ids) + 1, capacity)]
-        return [
-            {"piece": n, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}
-            for n, (a, b) in enumerate(zip(edges, edges[1:]))
-        ]
-
-    @arrow_udf("array<struct<piece:int,start:bigint,length:int,ids:binary>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        return pa.array([cut(t.as_py()) for t in texts], _PIECES)
-
-    return docs.select("doc_id", F.inline(pieces(F.col("text"))))
+        return [(n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _DOCS):
+                some = batch.slice(at, _DOCS)
+                cuts = [cut(t.as_py()) for t in some.column(1)]
+                owners = pa.array(np.repeat(np.arange(len(cuts)), [len(c) for c in cuts]))
+                columns = [pa.array(c, t) for c, t in zip(zip(*(p for c in cuts for p in c)), _TYPES)]
+                yield pa.RecordBatch.from_arrays([some.column(0).take(owners), *columns], ["doc_id", "piece", "start", "length", "ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(pieces, f"doc_id {kind}, piece int, start bigint, length int, ids binary")
 
 
 def _exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:

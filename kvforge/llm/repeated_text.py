@@ -31,7 +31,7 @@ LENGTH = 50
 # Bytes of text in a shard, bytes of the corpus whose snippets one task compares, and bytes that
 # are sorted at a time.
 SHARD = 2 << 20
-MEETING = 8 << 20
+MEETING = 4 << 20
 PART = 1 << 20
 # Most strings in a snippet: one bit each tells whether it repeats.
 RUN = 32

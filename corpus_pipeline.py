@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kvforge.llm.batches import bound_batches
 from kvforge.llm.contamination import drop_contaminated
 from kvforge.llm.exact_copies import drop_copies
 from kvforge.llm.near_copies import drop_near_copies
 from kvforge.llm.packing import pack, token_pieces
 from kvforge.llm.quality import drop_poor
-from kvforge.llm.queries import GOOD, tokenizer_path
+from kvforge.llm.queries import GOOD, table, tokenizer_path
 from kvforge.session import scratch_dir
-from kvforge.tables import table
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,11 +26,13 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
+    bound_batches(spark)
     return drop_copies(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -41,6 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces of the documents, with their ids, sequence and place in it."""
+    bound_batches(spark)
     return pack(token_pieces(docs, tokenizer_path()))
 
 

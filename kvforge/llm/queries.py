@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvforge.llm.batches import bound_batches
 from kvforge.llm.contamination import benchmark_passages
 from kvforge.llm.exact_copies import exact_groups
 from kvforge.llm.near_copies import near_groups
@@ -22,7 +23,7 @@ from kvforge.llm.token_counts import token_count
 from kvforge.llm.url_rules import judge_pages
 from kvforge.llm.warc import mark_revisits, read_archives, write_archives
 from kvforge.session import checkpoint_root, scratch_dir
-from kvforge.tables import table
+from kvforge.tables import table as read_table
 
 # Host, path and what becomes of the pages they fit.
 URL_RULES = [
@@ -37,6 +38,12 @@ GOOD = 0.3
 TOKEN_LIMIT = 1024
 
 
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of texts, which tasks receive in small batches."""
+    bound_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -7,14 +7,13 @@ other words are ignored and ties go to the smaller topic name.
 
 The score splits into ``ln prior(t) - N_V * ln(C(t) + |V|)`` (N_V = the file's tokens
 whose word is in V) plus ``sum count(w) * ln(c(w, t) + 1)`` over the (word, topic) pairs
-that occur in training. Only that sparse sum needs a join; the per-topic constants form a
-table with one row per topic, which is collected after a size check so each file scores
-every topic with array expressions instead of a join against all topics.
+that occur in training. Only that sparse sum needs a join; the per-topic constants form one
+array with an entry per topic, read by a scalar subquery, so each file scores every topic
+with array expressions instead of a join against all topics.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,16 +21,14 @@ from pyspark.sql import functions as F
 
 from kvforge.operators.tokens import words_of_files
 
-MAX_TOPICS = 10_000
-
 
 @dataclass
 class NaiveBayesModel:
-    """Word-topic counts (a DataFrame) and the per-topic constants (a short list)."""
+    """Word-topic counts (a DataFrame) and the per-topic constants (one row with an array)."""
 
     word_topic: DataFrame  # word, topic, c
     vocabulary: DataFrame  # word
-    topics: list[tuple[str, float, float]]  # topic, ln prior, ln(C(t) + |V|)
+    topics: DataFrame  # topics: topic, prior = ln prior, denom = ln(C(t) + |V|)
 
 
 def train_naive_bayes(files: DataFrame, topic: str = "topic", id_col: str = "file_id") -> NaiveBayesModel:
@@ -43,17 +40,17 @@ def train_naive_bayes(files: DataFrame, topic: str = "topic", id_col: str = "fil
         .agg(F.count(F.lit(1)).alias("c"))
     )
     vocabulary = word_topic.select("word").distinct()
-    v_size = vocabulary.count()
     totals = word_topic.groupBy("topic").agg(F.sum("c").alias("ct"))
     docs = labelled.groupBy(F.col(topic).alias("topic")).agg(F.count(F.lit(1)).alias("nd"))
     per_topic = docs.join(totals, "topic", "left").fillna(0, ["ct"])
-    rows = per_topic.limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} topics")
-    n_docs = sum(r["nd"] for r in rows)
-    topics = sorted(
-        (r["topic"], math.log(r["nd"] / n_docs), math.log(r["ct"] + v_size)) for r in rows
+    v_size, n_docs = vocabulary.count(), labelled.count()
+    constant = F.struct(
+        "topic",
+        F.log(F.col("nd") / n_docs).alias("prior"),
+        # Without any token in training there is no word to score, and priors alone decide.
+        F.log(F.greatest(F.col("ct") + v_size, F.lit(1))).alias("denom"),
     )
+    topics = per_topic.agg(F.sort_array(F.collect_list(constant)).alias("topics"))
     return NaiveBayesModel(word_topic, vocabulary, topics)
 
 
@@ -75,12 +72,7 @@ def predict_naive_bayes(model: NaiveBayesModel, files: DataFrame, id_col: str =
         .join(hits, id_col, "left")
         .fillna(0, ["nv"])
     )
-    constants = F.array(
-        *[
-            F.struct(F.lit(t).alias("topic"), F.lit(p).alias("prior"), F.lit(d).alias("denom"))
-            for t, p, d in model.topics
-        ]
-    )
+    scored_files = scored_files.withColumn("_topics", model.topics.scalar())
 
     def score(c):
         hit = F.coalesce(F.element_at(F.col("hits"), c["topic"]), F.lit(0.0))
@@ -88,7 +80,7 @@ def predict_naive_bayes(model: NaiveBayesModel, files: DataFrame, id_col: str =
         return F.struct((-total).alias("neg"), c["topic"].alias("topic"))
 
     hits_or_empty = F.coalesce(F.col("hits"), F.create_map().cast("map<string,double>"))
-    best = F.sort_array(F.transform(constants, score))[0]["topic"]
+    best = F.sort_array(F.transform("_topics", score)).getItem(0)["topic"]
     return scored_files.withColumn("hits", hits_or_empty).select(id_col, best.alias("topic"))
 
 

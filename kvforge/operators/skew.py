@@ -11,53 +11,43 @@ column; a right row goes to one grid column and is copied to every grid row. Eve
 (left, right) pair then meets in exactly one block, and each block holds about ``target``
 products. Ordinary keys get the block (0, 0) and are not copied.
 
-Only the hot-key table (at most ``max_hot_keys`` rows) is collected and broadcast.
+All hot keys are split, however many there are. Their table is broadcast while it is small and
+joined by a shuffle beyond that.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from kvforge.session import broadcast_if_small, checkpoint_root
 
 LEFT_BLOCK = "_ls"
 RIGHT_BLOCK = "_rs"
 
 DEFAULT_TARGET = 1 << 21
-DEFAULT_MAX_HOT_KEYS = 10_000
+# Hot keys that are broadcast; more are joined by a shuffle.
+BROADCAST_KEYS = 10_000
 # A key with more rows than this on one side is split even when it has no partner, so a
 # group handed whole to one function call stays bounded.
 DEFAULT_MAX_ROWS = 1 << 20
 
 
-def _grid_shape(products: int, left: int, right: int, target: int, max_rows: int) -> tuple[int, int]:
-    ls = rs = 1
-    if left and right:
-        blocks = max(1, math.ceil(products / target))
-        ls = max(1, min(left, round(math.sqrt(blocks * left / right))))
-        rs = max(1, min(right, math.ceil(blocks / ls)))
-    ls = max(ls, math.ceil(left / max_rows))
-    rs = max(rs, math.ceil(right / max_rows))
-    return ls, rs
-
-
 def hot_key_grid(
     left: DataFrame,
     right: DataFrame,
     key: str,
     target: int = DEFAULT_TARGET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame | None:
     """Hot keys with their grid shape ``(key, _ls_n, _rs_n)``, or None when no key is hot.
 
     A key is hot when its pair count exceeds ``target`` or one side holds more than
-    ``max_rows`` rows. Keys beyond ``max_hot_keys`` still join correctly; they are just
-    not split.
+    ``max_rows`` rows.
     """
+    checkpoint_root(left.sparkSession)
     sides = left.select(key, F.lit(1).alias("_l")).unionByName(right.select(key, F.lit(0).alias("_l")))
     fan = (
         sides.groupBy(key)
@@ -65,27 +55,24 @@ def hot_key_grid(
         .withColumn("_p", F.col("_ln") * F.col("_rn"))
     )
     heavy = (F.col("_p") > target) | (F.col("_ln") > max_rows) | (F.col("_rn") > max_rows)
-    weight = F.greatest(F.col("_p"), F.col("_ln"), F.col("_rn"))
-    hot = fan.where(heavy).orderBy(weight.desc()).limit(max_hot_keys).collect()
-    if not hot:
-        return None
-    key_type = left.schema[key].dataType
-    rows = [(r[key], *_grid_shape(r["_p"], r["_ln"], r["_rn"], target, max_rows)) for r in hot]
-    schema = T.StructType(
-        [
-            T.StructField(key, key_type),
-            T.StructField("_ls_n", T.IntegerType()),
-            T.StructField("_rs_n", T.IntegerType()),
-        ]
-    )
-    return left.sparkSession.createDataFrame(rows, schema)
+    # Blocks of about ``target`` pairs, as square as the sides allow, with ``max_rows`` rows at most.
+    blocks = F.greatest(F.ceil(F.col("_p") / target), F.lit(1))
+    rows = F.round(F.sqrt(blocks * F.col("_ln") / F.greatest("_rn", F.lit(1)))).cast("bigint")
+    rows = F.greatest(F.least(rows, F.col("_ln")), F.lit(1))
+    columns = F.greatest(F.least(F.ceil(blocks / rows), F.col("_rn")), F.lit(1))
+    hot = fan.where(heavy).select(
+        key,
+        F.greatest(rows, F.ceil(F.col("_ln") / max_rows)).cast("int").alias("_ls_n"),
+        F.greatest(columns, F.ceil(F.col("_rn") / max_rows)).cast("int").alias("_rs_n"),
+    ).checkpoint()
+    return None if hot.isEmpty() else broadcast_if_small(hot, BROADCAST_KEYS)
 
 
 def _place(df: DataFrame, key: str, grid: DataFrame | None, own: str, own_n: str, copies: str, copies_n: str) -> DataFrame:
     if grid is None:
         return df.withColumn(own, F.lit(0)).withColumn(copies, F.lit(0))
     cols = [F.col(c) for c in df.columns]
-    placed = df.join(F.broadcast(grid), key, "left")
+    placed = df.join(grid, key, "left")
     n_own = F.coalesce(F.col(own_n), F.lit(1))
     n_copies = F.coalesce(F.col(copies_n), F.lit(1))
     return placed.select(
@@ -100,10 +87,9 @@ def grid_join_sides(
     right: DataFrame,
     key: str,
     target: int = DEFAULT_TARGET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with block columns added, and the columns to join on."""
-    grid = hot_key_grid(left, right, key, target, max_hot_keys)
+    grid = hot_key_grid(left, right, key, target)
     lhs = _place(left, key, grid, LEFT_BLOCK, "_ls_n", RIGHT_BLOCK, "_rs_n")
     rhs = _place(right, key, grid, RIGHT_BLOCK, "_rs_n", LEFT_BLOCK, "_ls_n")
     return lhs, rhs, [key, LEFT_BLOCK, RIGHT_BLOCK]
@@ -115,13 +101,12 @@ def split_join(
     key: str,
     skew: bool = True,
     target: int = DEFAULT_TARGET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` with hot keys split over a grid (when ``skew``)."""
     if not skew:
         joined = left.join(right, key)
     else:
-        lhs, rhs, on = grid_join_sides(left, right, key, target, max_hot_keys)
+        lhs, rhs, on = grid_join_sides(left, right, key, target)
         joined = lhs.join(rhs, on).drop(LEFT_BLOCK, RIGHT_BLOCK)
     return joined.select(*keep) if keep else joined

@@ -74,14 +74,11 @@ def default_parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over more tasks when its scan gives fewer than the cluster's cores.
+def spread(df: DataFrame, min_partitions: int = 16) -> DataFrame:
+    """Round-robin a small ``df`` over more tasks when its scan gives fewer than that many.
 
-    A large input already has many splits and is returned untouched, so this costs a
-    shuffle only for inputs small enough to fit few splits.
+    A scan of ``min_partitions`` splits or more is never shuffled, whatever the cluster's size,
+    so at most that many splits move.
     """
-    spark = df.sparkSession
-    wanted = min_partitions or default_parallelism(spark)
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    wanted = min(min_partitions, default_parallelism(df.sparkSession))
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from conftest import same_rows
+from reference_rows import same_rows
 from kvforge.operators import matrix as mx
 from kvforge.operators.factorize import fit_factors, predict_cells
 from kvforge.operators.user import flat_reduce_groups, reduce_groups_pandas

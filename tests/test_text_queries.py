@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import same_rows
+from reference_rows import same_rows
 from kvforge.queries import text as tq
 
 SQL_CHECKED = [

@@ -29,8 +29,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from kvforge.plans.jobs import matrix_multiply_job, word_count_job
+    from kvforge.session import RECOMMENDED_CONF
 
     spark = SparkSession.builder.appName(f"kvforge {args.command}").getOrCreate()
+    for name, value in RECOMMENDED_CONF.items():
+        spark.conf.set(name, value)
     try:
         if args.command == "word-count":
             word_count_job(spark, args.input_dir, args.output_dir)

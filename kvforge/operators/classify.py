@@ -20,26 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvforge.operators.tokens import words_of_files
+from kvforge.session import checkpoint_root
 
 
 @dataclass
 class NaiveBayesModel:
-    """Word-topic counts (a DataFrame) and the per-topic constants (one row with an array)."""
+    """Each word's counts by topic, and the per-topic constants (one row with an array)."""
 
-    word_topic: DataFrame  # word, topic, c
-    vocabulary: DataFrame  # word
+    vocabulary: DataFrame  # word, counts: topic, c
     topics: DataFrame  # topics: topic, prior = ln prior, denom = ln(C(t) + |V|)
 
 
 def train_naive_bayes(files: DataFrame, topic: str = "topic", id_col: str = "file_id") -> NaiveBayesModel:
-    """Fit the model on file rows with a non-NULL topic."""
+    """Fit the model on file rows with a non-NULL topic, whose text is tokenized once."""
+    checkpoint_root(files.sparkSession)
     labelled = files.where(F.col(topic).isNotNull())
     word_topic = (
         words_of_files(labelled, keep=(topic,))
         .groupBy("word", F.col(topic).alias("topic"))
         .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint()
     )
-    vocabulary = word_topic.select("word").distinct()
+    vocabulary = word_topic.groupBy("word").agg(F.collect_list(F.struct("topic", "c")).alias("counts")).checkpoint()
     totals = word_topic.groupBy("topic").agg(F.sum("c").alias("ct"))
     docs = labelled.groupBy(F.col(topic).alias("topic")).agg(F.count(F.lit(1)).alias("nd"))
     per_topic = docs.join(totals, "topic", "left").fillna(0, ["ct"])
@@ -51,26 +53,29 @@ def train_naive_bayes(files: DataFrame, topic: str = "topic", id_col: str = "fil
         F.log(F.greatest(F.col("ct") + v_size, F.lit(1))).alias("denom"),
     )
     topics = per_topic.agg(F.sort_array(F.collect_list(constant)).alias("topics"))
-    return NaiveBayesModel(word_topic, vocabulary, topics)
+    return NaiveBayesModel(vocabulary, topics)
 
 
 def predict_naive_bayes(model: NaiveBayesModel, files: DataFrame, id_col: str = "file_id") -> DataFrame:
-    """``(file_id, topic)`` for every file with at least one token."""
+    """``(file_id, topic)`` for every file with at least one token.
+
+    The vocabulary is saved with one row per word, so adaptive execution can split the files that
+    have a frequent word over many tasks.
+    """
     counts = words_of_files(files, keep=(id_col,)).groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("cnt"))
-    known = counts.join(model.vocabulary, "word", "left_semi")
-    in_vocab = known.groupBy(id_col).agg(F.sum("cnt").alias("nv"))
-    hits = (
-        known.join(model.word_topic, "word")
-        .groupBy(id_col, "topic")
-        .agg(F.sum(F.col("cnt") * F.log1p(F.col("c").cast("double"))).alias("s"))
-        .groupBy(id_col)
-        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "s"))).alias("hits"))
-    )
+    known = counts.join(model.vocabulary, "word", "left").select(id_col, "cnt", F.posexplode_outer("counts").alias("_at", "_of"))
     scored_files = (
-        counts.select(id_col).distinct()
-        .join(in_vocab, id_col, "left")
-        .join(hits, id_col, "left")
-        .fillna(0, ["nv"])
+        known.groupBy(id_col, "_of.topic")
+        .agg(
+            F.sum(F.col("cnt") * F.log1p(F.col("_of.c").cast("double"))).alias("s"),
+            # A word counts once, however many topics have it.
+            F.sum(F.when(F.col("_at") == 0, F.col("cnt")).otherwise(0)).alias("nv"),
+        )
+        .groupBy(id_col)
+        .agg(
+            F.sum("nv").alias("nv"),
+            F.map_from_entries(F.collect_list(F.when(F.col("topic").isNotNull(), F.struct("topic", "s")))).alias("hits"),
+        )
     )
     scored_files = scored_files.withColumn("_topics", model.topics.scalar())
 
@@ -79,9 +84,8 @@ def predict_naive_bayes(model: NaiveBayesModel, files: DataFrame, id_col: str =
         total = c["prior"] - F.col("nv") * c["denom"] + hit
         return F.struct((-total).alias("neg"), c["topic"].alias("topic"))
 
-    hits_or_empty = F.coalesce(F.col("hits"), F.create_map().cast("map<string,double>"))
     best = F.sort_array(F.transform("_topics", score)).getItem(0)["topic"]
-    return scored_files.withColumn("hits", hits_or_empty).select(id_col, best.alias("topic"))
+    return scored_files.select(id_col, best.alias("topic"))
 
 
 def held_out_accuracy(

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from kvforge.operators.matrix import sum_by_cell
 from kvforge.operators.ordering import number_rows
+from kvforge.session import checkpoint_root
+
+# The fit exchanges factors between blocks of rows and columns, which grow in number with the cells.
+LEAST_BLOCKS, CELLS_PER_BLOCK = 10, 1_000_000
 
 
 @dataclass
@@ -45,7 +49,9 @@ def fit_factors(
 
     cells = sum_by_cell(entries)
     row_ids, col_ids = _ids(cells, "i"), _ids(cells, "j")
-    ratings = cells.join(row_ids, "i").join(col_ids, "j")
+    checkpoint_root(entries.sparkSession)
+    ratings = cells.join(row_ids, "i").join(col_ids, "j").checkpoint()
+    blocks = max(LEAST_BLOCKS, ratings.count() // CELLS_PER_BLOCK)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -55,6 +61,8 @@ def fit_factors(
         ratingCol="v",
         coldStartStrategy="drop",
         seed=seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     model = als.fit(ratings)
     rows = model.userFactors.join(row_ids, F.col("id") == F.col("i_id")).select("i", "features")
@@ -69,8 +77,16 @@ def predict_cells(factors: Factors, cells: DataFrame) -> DataFrame:
 
 
 def factorize(entries: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1) -> DataFrame:
-    """Every stored cell ``(i, j, v)`` with the factor model's ``estimate`` of it."""
-    factors = fit_factors(entries, rank=rank, max_iter=max_iter, reg=reg)
-    return predict_cells(factors, sum_by_cell(entries)).select(
-        "i", "j", "v", F.col("estimate").cast("double").alias("estimate")
-    )
+    """``(axis, idx, factors)``: one row per row (axis ``i``) and column (``j``) of the matrix.
+
+    The estimate of any cell, stored or missing, is the dot product of its row's and its column's
+    factors. A matrix without entries has no factors.
+    """
+    if entries.isEmpty():
+        return entries.sparkSession.createDataFrame([], "axis string, idx bigint, factors array<float>")
+    fitted = fit_factors(entries, rank=rank, max_iter=max_iter, reg=reg)
+    sides = [
+        side.select(F.lit(axis).alias("axis"), F.col(axis).alias("idx"), F.col("features").alias("factors"))
+        for axis, side in (("i", fitted.rows), ("j", fitted.cols))
+    ]
+    return sides[0].unionByName(sides[1])

@@ -1,4 +1,6 @@
-"""Power iteration: repeated sparse matrix-vector products with normalization.
+"""Iteration over sparse link matrices: power iteration and cheapest paths.
+
+Power iteration repeats a sparse matrix-vector product with normalization.
 
 x0 = 1/N on every node (every index that is a row or a column); for each step
 y(i) = sum_k G(i, k) x(k) and x = y / sum(y). Nodes without entries in their row get 0.
@@ -62,3 +64,31 @@ def power_iteration(
             x = x.select("node", (F.col("x") / F.lit(total)).alias("x"))
 
     return nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(0.0)).alias("x"))
+
+
+def cheapest_paths(links: DataFrame, target: int) -> DataFrame:
+    """``(node, cost)``: the lowest cost of any path from each node to ``target``.
+
+    An entry ``(i, j, v)`` is a link from ``j`` to ``i`` at cost ``v``; a negative or NaN cost
+    fails the job. Nodes without a path are absent, and so is ``target`` if no link names it. Each
+    round follows the links only of nodes whose cost fell in the last one, so there are as many
+    rounds as the longest cheapest path has links.
+    """
+    checkpoint_root(links.sparkSession)
+    valid = (F.col("v") >= 0) & ~F.isnan("v")
+    cost = F.when(valid, F.col("v")).otherwise(F.raise_error(F.concat(F.lit("not a cost: "), F.col("v").cast("string"))))
+    ways = links.groupBy(F.col("i").alias("node"), F.col("j").alias("source")).agg(F.min(cost).alias("link")).checkpoint()
+    ends = ways.select(F.explode(F.array("node", "source")).alias("node"))
+    costs = moved = ends.where(F.col("node") == target).distinct().withColumn("cost", F.lit(0.0)).checkpoint()
+    while not moved.isEmpty():
+        offers = ways.join(moved, "node").select(F.col("source").alias("node"), (F.col("link") + F.col("cost")).alias("cost"))
+        known = costs.withColumn("before", F.col("cost"))
+        merged = (
+            known.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
+            .checkpoint()
+        )
+        costs = merged.select("node", "cost")
+        moved = merged.where("before is null or cost < before").select("node", "cost")
+    return costs

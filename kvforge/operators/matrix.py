@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from kvforge.functions.numbers import positive_zero
 from kvforge.operators.skew import DEFAULT_TARGET, split_join
-from kvforge.session import checkpoint_root
 
 
 def key_by_column(m: DataFrame, tag: int = 0) -> DataFrame:
@@ -85,16 +84,11 @@ def multiply_vector(m: DataFrame, vec: DataFrame, skew: bool = True) -> DataFram
 def multiply_chain(factors: Sequence[DataFrame], skew: bool = True) -> DataFrame:
     """The product of several matrices, left to right; the cells do not depend on the order.
 
-    Each intermediate product is checkpointed (into the shared checkpoint folder) before it
-    is multiplied again, so the hot-key statistics and the join of the next step read it
-    instead of computing it twice, and a lost executor does not replay earlier steps.
+    With ``skew`` every product saves its inputs, so a lost executor does not replay earlier steps.
     """
     result = factors[0]
-    for step, factor in enumerate(factors[1:], start=2):
+    for factor in factors[1:]:
         result = multiply(result, factor, skew=skew)
-        if step < len(factors):
-            checkpoint_root(result.sparkSession)
-            result = result.checkpoint()
     return result
 
 

@@ -88,7 +88,12 @@ def grid_join_sides(
     key: str,
     target: int = DEFAULT_TARGET,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with block columns added, and the columns to join on."""
+    """Both sides with block columns added, and the columns to join on.
+
+    Both are saved first, so that counting their keys doesn't compute them a second time.
+    """
+    checkpoint_root(left.sparkSession)
+    left, right = left.checkpoint(), right.checkpoint()
     grid = hot_key_grid(left, right, key, target)
     lhs = _place(left, key, grid, LEFT_BLOCK, "_ls_n", RIGHT_BLOCK, "_rs_n")
     rhs = _place(right, key, grid, RIGHT_BLOCK, "_rs_n", LEFT_BLOCK, "_ls_n")

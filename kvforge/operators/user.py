@@ -1,10 +1,12 @@
 """User map and reduce functions over keyed records.
 
-Two ways to give a function:
+Three ways to give a function:
 
 * **Column functions** (preferred). The function receives the record's fields as Spark
   columns and returns column expressions. Spark compiles them into the plan, so they run
   in the JVM, and a reduce written as an aggregate expression gets partial aggregation.
+* **Row functions**. Python receives a record's fields, or a key and all rows of its group.
+  They accept any logic, at the price of a Python call for each record or group.
 * **pandas functions**. The function receives Arrow-backed pandas batches on the
   executors. Reduces take the combiner form (an associative, commutative ``combine``) so
   each task folds its own rows first and a key's final group holds one partial per task,
@@ -17,14 +19,21 @@ records from the block it sees, as a pairwise reduce such as a per-key product d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvforge.operators.skew import DEFAULT_TARGET, LEFT_BLOCK, RIGHT_BLOCK, grid_join_sides
 
+# Records that a Python function's results are sent back in.
+_RECORDS = 10_000
+
 
 class Fields:
     """A record's fields as Spark columns: ``r.line`` or ``r["line"]``."""
@@ -59,27 +68,57 @@ def flat_map_records(df: DataFrame, fn: Callable[[Fields], Column]) -> DataFrame
     return df.select(F.inline(fn(Fields(df.columns))))
 
 
-def map_records_pandas(df: DataFrame, fn, schema: T.StructType | str) -> DataFrame:
-    """One output row per input row; ``fn(pandas.DataFrame) -> pandas.DataFrame``."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _run_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """``fn`` over the rows of each task, which are read and written in bounded batches."""
+    out = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = iter(fn(_rows(batches)))
+        while some := list(islice(records, _RECORDS)):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*some, strict=True), out)]
+            yield pa.RecordBatch.from_arrays(columns, schema=out)
+
+    return df.mapInArrow(run, schema)
+
 
-    def run(batches: Iterator):
-        for batch in batches:
-            out = fn(batch)
-            if len(out) != len(batch):
-                raise ValueError("a one-to-one map must return one row per input row")
-            yield out
+def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str) -> DataFrame:
+    """One output record per input record; Python's ``fn(*fields)`` returns its fields."""
+    return _run_rows(df, lambda rows: (fn(*row) for row in rows), schema)
 
-    return df.mapInPandas(run, schema)
 
+def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Zero or more records per input record; Python's ``fn(*fields)`` returns or yields them."""
+    return _run_rows(df, lambda rows: (record for row in rows for record in fn(*row)), schema)
 
-def flat_map_records_pandas(df: DataFrame, fn, schema: T.StructType | str) -> DataFrame:
-    """Any number of rows per input batch; ``fn(pandas.DataFrame) -> pandas.DataFrame``."""
 
-    def run(batches: Iterator):
-        for batch in batches:
-            yield fn(batch)
+def reduce_whole_groups(
+    df: DataFrame,
+    key: str,
+    fn: Callable[[object, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Zero or more records per key from Python's ``fn(key, rows)``, which sees the whole group.
+
+    ``rows`` gives the other fields of each of the key's rows, in the order of ``order_by``. They
+    are read as ``fn`` asks for them, from sorted data that Spark spills to disk, so a group may
+    be larger than memory; but one task reads all of it. Null is a key like any other. A
+    floating-point key is refused, since NaN equals no key.
+    """
+    if isinstance(df.schema[key].dataType, (T.DoubleType, T.FloatType)):
+        raise ValueError(f"{key} is a floating-point column and can't be a key")
+
+    def reduce(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for value, group in groupby(rows, itemgetter(0)):
+            yield from fn(value, (row[1:] for row in group))
 
-    return df.mapInPandas(run, schema)
+    rows = df.select(key, *[c for c in df.columns if c != key])
+    return _run_rows(rows.repartition(key).sortWithinPartitions(key, *order_by), reduce, schema)
 
 
 def reduce_groups(

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvforge.functions.text import code_points, file_lines, has_tokens, line_words
+from kvforge.functions.text import code_points, file_lines, line_words
 from kvforge.operators.tokens import words_of_files
-from kvforge.session import broadcast_if_small
+from kvforge.session import broadcast_if_small, checkpoint_root
 
 
 # Dimension tables (such as folders) up to this many rows are broadcast after a count.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TOPICS = 10_000
 
 
 def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -73,21 +74,17 @@ def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """``(file_id, word, tf, idf, weight)``.
 
     tf = tokens of the word in the file / tokens of the file; idf = ln(N / df) with N the
-    number of files with at least one token. The file totals use a window per file over the
-    (file, word) counts. Document frequencies are counted from the same (file, word)
-    counts, so the files are tokenized and shuffled once and both branches read that one
-    shuffle. N is one number, counted from the file rows without splitting them into
-    tokens, and read on the driver. The join with document frequencies is on the word;
-    adaptive skew handling splits the partitions of hot words.
+    number of files with at least one token. The files are tokenized once, into a saved count
+    per file and word. Document frequencies are saved too: a join of two saved tables has
+    nothing but a sort after its shuffle, which lets adaptive execution split a hot word's rows
+    over many tasks.
     """
-    tokens = words_of_files(files, keep=(id_col,)).where(F.col("word").isNotNull())
-    per_file = count_words(tokens, (id_col,)).withColumnRenamed("n", "tf_n")
+    checkpoint_root(files.sparkSession)
+    per_file = distinct_words(files, id_col)
     total = F.sum("tf_n").over(Window.partitionBy(id_col))
-    with_tf = per_file.withColumn("tf", F.col("tf_n") / total)
-    # Files where the word has a token; reading tf_n keeps this branch on the same
-    # (file, word, tf_n) aggregate, so Spark reuses its shuffle instead of tokenizing again.
-    df = per_file.groupBy("word").agg(F.count_if(F.col("tf_n") > 0).alias("df"))
-    n_files = files.where(has_tokens(F.col("content"))).select(id_col).distinct().count()
+    with_tf = per_file.select(id_col, "word", (F.col("tf_n") / total).alias("tf")).checkpoint()
+    df = with_tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    n_files = with_tf.select(id_col).distinct().count()
     idf = F.log(F.lit(float(n_files)) / F.col("df"))
     return (
         with_tf.join(df, "word")
@@ -96,6 +93,61 @@ def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     )
 
 
+def topic_keywords(files: DataFrame, topic: str = "topic") -> DataFrame:
+    """``(topic, word, n, score)``: words that are more frequent in a topic than elsewhere.
+
+    The score is the log-likelihood ratio of the word's share in the topic's files and in those of
+    all other topics. Files without a topic take no part. Only counts are joined, one row per
+    word and topic.
+    """
+    checkpoint_root(files.sparkSession)
+    counts = word_count_by(files, topic).checkpoint()
+    sizes = counts.groupBy(topic).agg(F.sum("n").alias("c"))
+    everything = counts.agg(F.sum("n").alias("all"))
+    a, c = F.col("n"), F.col("c")
+    b, d = F.col("_word") - a, F.col("_all") - c
+    expected = lambda size: size * (a + b) / (c + d)
+    other = F.when(b > 0, b * F.log(b / expected(d))).otherwise(0.0)
+    return (
+        counts.withColumn("_word", F.sum("n").over(Window.partitionBy("word")))
+        .join(broadcast_if_small(sizes, MAX_BROADCAST_TOPICS), topic)
+        .withColumn("_all", everything.scalar())
+        .where(a * d > b * c)
+        .select(topic, "word", "n", (2 * (a * F.log(a / expected(c)) + other)).alias("score"))
+    )
+
+
+def spelling_suggestions(counts: DataFrame) -> DataFrame:
+    """``(word, n, suggestion, suggestion_n)`` for words with a more frequent neighbour.
+
+    Neighbours differ by one inserted, deleted or replaced character; the most frequent one is
+    suggested, the smaller word on a tie. Every word of ``counts (word, n)`` emits itself and
+    what is left without each of its characters, as digests. Two words that are equal without
+    the character at the same place are neighbours, and so are a word and one that becomes it.
+    A digest's rows give their best ones, so no pairs are listed.
+    """
+    word, place = F.col("word"), F.col("_place")
+    without = lambda p: F.concat(F.substring(word, F.lit(1), p - 1), F.substring(word, p + 1, F.length(word)))
+    digest = lambda text: F.unhex(F.md5(text.cast("binary")))
+    forms = F.transform(
+        F.sequence(F.lit(0), F.length(word)),
+        lambda p: F.struct(p.alias("_place"), F.when(p == 0, digest(word)).otherwise(digest(without(p))).alias("_form")),
+    )
+    rows = counts.where(word != "").select("word", "n", F.inline(forms))
+    ranked = F.struct((-F.col("n")).alias("least"), word.alias("word"))
+    form, same = Window.partitionBy("_form"), Window.partitionBy("_form", "_place")
+    shorter = F.min(F.when(place == 0, ranked)).over(form)
+    longer = F.min(F.when(place > 0, ranked)).over(form)
+    best = F.when(place == 0, longer).otherwise(F.least(shorter, F.min(ranked).over(same)))
+    return (
+        rows.select("word", "n", best.alias("_best"))
+        .where(-F.col("_best.least") > F.col("n"))
+        .groupBy("word", "n")
+        .agg(F.min("_best").alias("_best"))
+        .select("word", "n", F.col("_best.word").alias("suggestion"), (-F.col("_best.least")).alias("suggestion_n"))
+    )
+
+
 def top_words(counts: DataFrame, k: int, by: str | None = None, rank: str = "rank") -> DataFrame:
     """The ``k`` most frequent words (ties by ascending word), with a 1-based ``rank``.
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvforge.operators.matrix import partial_products, sum_by_cell
+from kvforge.operators.ordering import number_rows
 from kvforge.operators.tokens import words_of_files, words_of_lines
-from kvforge.operators.words import count_words, word_count
+from kvforge.operators.words import count_words, distinct_words, word_count
 from kvforge.plans.keyed import KeyedJob, MapFn
+from kvforge.session import checkpoint_root
 from kvforge.sources.coo import classify_lines, read_cells, read_coo
-from kvforge.sources.sinks import write_cells, write_key_values
+from kvforge.sources.sinks import write_cells, write_key_values, write_lines
 from kvforge.sources.text import read_lines
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,12 +40,36 @@ def first_malformed(spark: SparkSession, folders: Sequence[str]) -> tuple[str, s
     return (row[0]["reason"], row[0]["line"]) if row else None
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def stage_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was written by a job that committed (it holds ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return _exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+
+
+def _empty_earlier(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Overwrite what an earlier run left with nothing, and without the mark of a complete output."""
+    for folder in folders:
+        if _exists(spark, folder):
+            nothing = spark.createDataFrame([], "value string").write.mode("overwrite")
+            nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder)
+
+
+def multiply_staged(left: DataFrame, right: DataFrame, stage_dir: str, output_dir: str) -> str:
+    """Write the product's cells, by row then column, to ``output_dir``, through ``stage_dir``.
+
+    The partial products go to the stage as cell text and are summed from there once it is complete.
+    Both folders are replaced; if the run fails, neither holds rows of an earlier one.
+    """
+    spark = left.sparkSession
+    _empty_earlier(spark, [stage_dir, output_dir])
+    write_cells(partial_products(left, right), stage_dir, mode="overwrite")
+    if not stage_complete(spark, stage_dir):
+        raise RuntimeError(f"stage folder {stage_dir} was not committed")
+    return write_cells(sum_by_cell(read_cells(spark, stage_dir)), output_dir, mode="overwrite", ordered=True)
 
 
 def matrix_multiply_job(
@@ -55,24 +81,29 @@ def matrix_multiply_job(
 ) -> str:
     """Multiply two coordinate-list folders through a staged partial-product folder.
 
-    1. Validate every line of both inputs; a malformed one fails before anything is written.
-    2. Write the partial products to ``stage_dir`` in cell text, replacing an earlier stage.
-    3. Check the stage committed, read it back and sum per cell.
-    4. Write the cells, ordered by row then column, to ``output_dir``, replacing it.
-
-    A run stopped midway leaves at most an uncommitted stage; the rerun replaces both
-    folders, so leftovers never reach the result.
+    What an earlier run left in ``stage_dir`` and ``output_dir`` goes first. Then every line of both
+    inputs is checked: a malformed one fails the job before anything is written. The rest is done by
+    :func:`multiply_staged`, so leftovers of a stopped run never reach the result.
     """
+    _empty_earlier(spark, [stage_dir, output_dir])
     bad = first_malformed(spark, [left_dir, right_dir])
     if bad:
         raise ValueError(f"malformed matrix line ({bad[0]}): {bad[1]!r}")
-    left = read_coo(spark, left_dir)
-    right = read_coo(spark, right_dir)
-    write_cells(partial_products(left, right), stage_dir, mode="overwrite")
-    if not stage_complete(spark, stage_dir):
-        raise RuntimeError(f"stage folder {stage_dir} was not committed")
-    cells = sum_by_cell(read_cells(spark, stage_dir))
-    return write_cells(cells, output_dir, mode="overwrite", ordered=True)
+    return multiply_staged(read_coo(spark, left_dir), read_coo(spark, right_dir), stage_dir, output_dir)
+
+
+def write_word_matrix(files: DataFrame, folder: str) -> str:
+    """Write how often each file has each word, as a matrix that :func:`read_coo` reads.
+
+    ``<folder>/lines`` has lines ``file_id,number,count``; the table ``<folder>/words`` names the word
+    of each ``number``, counted from 1 in ascending order. Refuses existing folders.
+    """
+    checkpoint_root(files.sparkSession)
+    counts = distinct_words(files).checkpoint()
+    number_rows(counts.select("word").distinct(), ["word"], pos="number").write.parquet(f"{folder}/words")
+    index = files.sparkSession.read.parquet(f"{folder}/words")
+    lines = counts.join(index, "word").select(F.concat_ws(",", "file_id", "number", "tf_n").alias("value"))
+    return write_lines(lines, f"{folder}/lines")
 
 
 def keyed_file_job(

@@ -8,20 +8,27 @@ strictly and fails on a malformed line.
 
 from __future__ import annotations
 
+from heapq import nsmallest
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvforge import tables
 from kvforge.operators import matrix as mx
 from kvforge.operators.factorize import factorize
-from kvforge.operators.iterative import power_iteration
+from kvforge.operators.iterative import cheapest_paths, power_iteration
 from kvforge.operators.ordering import number_rows
-from kvforge.operators.user import flat_reduce_groups, reduce_groups
+from kvforge.operators.user import flat_reduce_groups, reduce_groups, reduce_whole_groups
+from kvforge.plans.jobs import multiply_staged
 from kvforge.session import scratch_dir
 from kvforge.sources.coo import coo_entries, read_cells, read_quarantine, write_validated
 from kvforge.sources.sinks import read_text_output, write_cells
 
 WELL_FORMED = ("a", "b", "c", "g", "v")
+# The node of g that most links lead to.
+HUB = 3
 
 
 def _m(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,6 +53,12 @@ def tagged_union_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.tagged_union([key_by_column_query(spark, tables_dir), key_by_row_query(spark, tables_dir)])
 
 
+def tagged_union_many_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """a keyed by column, and b, c, g and v keyed by row, tagged 0 to 4."""
+    keyed = [mx.key_by_row(_m(spark, tables_dir, name), tag) for tag, name in enumerate("bcgv", start=1)]
+    return mx.tagged_union([key_by_column_query(spark, tables_dir), *keyed])
+
+
 def filter_by_tag_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.filter_by_tag(tagged_union_query(spark, tables_dir), 1)
 
@@ -63,11 +76,10 @@ def matrix_multiply_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_matrix_multiply_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partial products go to a stage folder as cell text; the sum reads them back."""
-    stage = scratch_dir(spark, "stage")
-    products = mx.partial_products(_m(spark, tables_dir, "a"), _m(spark, tables_dir, "b"))
-    write_cells(products, stage, mode="overwrite")
-    return mx.sum_by_cell(read_cells(spark, stage))
+    """Partial products go to a stage folder as cell text; their sums, from there, to an output."""
+    folder = scratch_dir(spark, "staged")
+    left, right = _m(spark, tables_dir, "a"), _m(spark, tables_dir, "b")
+    return read_cells(spark, multiply_staged(left, right, f"{folder}/stage", f"{folder}/output"))
 
 
 def sort_by_cell_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +119,21 @@ def flat_reduce_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_reduce_groups(tagged_union_query(spark, tables_dir), "k", pair_products, "i bigint, j bigint, v double")
 
 
+def top_cells_per_row_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User reduce over all entries of a row of a: its three largest cells, NaN above numbers."""
+
+    def largest(row, entries):
+        # By column, so repeated coordinates follow each other.
+        cells = ((sum((v for _, v in same), 0.0), j) for j, same in groupby(entries, itemgetter(0)))
+        order = lambda cell: (1, -cell[0], cell[1]) if cell[0] == cell[0] else (0, 0.0, cell[1])
+        for rank, (total, j) in enumerate(nsmallest(3, cells, key=order), start=1):
+            yield row, rank, j, total
+
+    return reduce_whole_groups(
+        _m(spark, tables_dir, "a"), "i", largest, "i bigint, rank bigint, j bigint, v double", order_by=["j"]
+    )
+
+
 def matrix_transpose_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.transpose(_m(spark, tables_dir, "a"))
 
@@ -153,7 +180,13 @@ def power_iteration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return power_iteration(_m(spark, tables_dir, "g"), steps=30)
 
 
+def cheapest_paths_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest cost from every node of g to its hub, node 3."""
+    return cheapest_paths(_m(spark, tables_dir, "g"), HUB)
+
+
 def matrix_factorization_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factors of a's rows and columns, whose products estimate its missing cells."""
     return factorize(_m(spark, tables_dir, "a"), rank=8, max_iter=10)
 
 
@@ -190,6 +223,22 @@ KEY_BY_ROW_SQL = ENTRIES_SQL + "SELECT i AS k, 1 AS tag, j AS idx, v FROM b"
 TAGGED_UNION_SQL = ENTRIES_SQL + (
     "SELECT j AS k, 0 AS tag, i AS idx, v FROM a UNION ALL SELECT i AS k, 1 AS tag, j AS idx, v FROM b"
 )
+TAGGED_UNION_MANY_SQL = TAGGED_UNION_SQL + "".join(
+    f" UNION ALL SELECT i, {tag}, j, v FROM {name}" for tag, name in ((2, "c"), (3, "g"), (4, "vec"))
+)
+TOP_CELLS_SQL = ENTRIES_SQL + (
+    "SELECT i, rank, j, v FROM (SELECT i, j, sum(v) + 0.0 AS v, "
+    "row_number() OVER (PARTITION BY i ORDER BY sum(v) DESC, j) AS rank FROM a GROUP BY i, j) WHERE rank <= 3"
+)
+CHEAPEST_PATHS_SQL = ENTRIES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """,
+nodes AS (SELECT i AS node FROM g UNION SELECT j FROM g),
+paths AS (
+  SELECT node, 0.0::DOUBLE AS cost, 0 AS links FROM nodes WHERE node = 3
+  UNION ALL
+  SELECT g.j, min(p.cost + g.v), p.links + 1 FROM paths p JOIN g ON g.i = p.node
+  WHERE p.links < (SELECT least(count(*), 40) FROM nodes) GROUP BY g.j, p.links)
+SELECT node, min(cost) AS cost FROM paths GROUP BY node
+"""
 FILTER_BY_TAG_SQL = ENTRIES_SQL + "SELECT i AS k, j AS idx, v FROM b"
 PARTIAL_PRODUCTS_SQL = ENTRIES_SQL + "SELECT a.i, b.j, a.v * b.v AS v FROM a JOIN b ON a.j = b.i"
 SUM_BY_CELL_SQL = ENTRIES_SQL + "SELECT i, j, sum(v) + 0.0 AS v FROM g GROUP BY i, j"

@@ -7,6 +7,9 @@ names) and serve as reference answers in tests.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,17 @@ from kvforge.functions.text import code_points, file_lines, line_tokens
 from kvforge.operators import classify, sketches, words
 from kvforge.operators.ordering import number_rows
 from kvforge.operators.tokens import normalize_tokens, tokenize, words_of_files
-from kvforge.operators.user import flat_map_records, map_records
-from kvforge.plans.jobs import merge_word_counts, word_count, write_daily_word_counts, write_word_count_table
+from kvforge.operators.user import flat_map_records, flat_map_rows, map_records, map_rows
+from kvforge.plans.jobs import (
+    merge_word_counts,
+    word_count,
+    write_daily_word_counts,
+    write_word_count_table,
+    write_word_matrix,
+)
 from kvforge.plans.keyed import KeyedJob
 from kvforge.session import broadcast_if_small, scratch_dir
+from kvforge.sources.coo import read_coo
 from kvforge.sources.sinks import read_text_output, write_key_values, write_lines
 from kvforge.sources.text import lines_of_files
 
@@ -138,6 +148,36 @@ def topic_classifier_accuracy_query(spark: SparkSession, tables_dir: str) -> Dat
     return classify.held_out_accuracy(files, F.col("file_id") % 5 == 0)
 
 
+def topic_keywords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.topic_keywords(_files(spark, tables_dir, "topic", "content"))
+
+
+def spelling_suggestions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.spelling_suggestions(word_count_query(spark, tables_dir))
+
+
+def character_inventory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User maps in Python: each file to its characters, and each character to its category.
+
+    A file gives each of its characters once, with a count, so few rows leave the first map.
+    """
+
+    def characters(content):
+        return ((ord(c), n) for c, n in Counter(content or "").items())
+
+    def with_category(code, n, files):
+        return code, unicodedata.category(chr(code)), n, files
+
+    found = flat_map_rows(_files(spark, tables_dir, "content"), characters, "code int, n bigint")
+    counts = found.groupBy("code").agg(F.sum("n").alias("n"), F.count("*").alias("files"))
+    return map_rows(counts, with_category, "code int, category string, n bigint, files bigint")
+
+
+def word_file_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each file has each word, written as a matrix and read back."""
+    return read_coo(spark, write_word_matrix(_files(spark, tables_dir, "file_id", "content"), scratch_dir(spark, "words")))
+
+
 def map_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User map over every line: (folder path, line length in code points)."""
     paths = broadcast_if_small(tables.folders(spark, tables_dir).select("folder_id", "path"), 1_000_000)
@@ -315,6 +355,20 @@ WORD_COUNT_BY_FOLDER_SQL = WORDS_SQL + (
     "SELECT f.path AS folder, w.word, count(*) AS n FROM words w JOIN folders f USING (folder_id) "
     "GROUP BY f.path, w.word"
 )
+TOPIC_KEYWORDS_SQL = WORDS_SQL + """,
+counts AS (SELECT topic, word, count(*) AS n FROM words WHERE topic IS NOT NULL GROUP BY ALL),
+parts AS (
+  SELECT topic, word, n AS a, sum(n) OVER (PARTITION BY word) - n AS b,
+         sum(n) OVER (PARTITION BY topic) AS c, sum(n) OVER () - sum(n) OVER (PARTITION BY topic) AS d
+  FROM counts)
+SELECT topic, word, a AS n,
+       2 * (a * ln(a / (c * (a + b) / (c + d))) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS score
+FROM (SELECT topic, word, a, b::DOUBLE AS b, c::DOUBLE AS c, d::DOUBLE AS d FROM parts) WHERE a * d > b * c
+"""
+WORD_FILE_MATRIX_SQL = WORDS_SQL + (
+    "SELECT file_id AS i, dense_rank() OVER (ORDER BY word) AS j, CAST(count(*) AS DOUBLE) AS v "
+    "FROM words GROUP BY file_id, word"
+)
 DOCUMENT_FREQUENCY_SQL = WORDS_SQL + "SELECT word, count(DISTINCT file_id) AS df FROM words GROUP BY word"
 TOP_K_WORDS_SQL = WORDS_SQL + (
     "SELECT row_number() OVER (ORDER BY n DESC, word) AS rank, word, n FROM "

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from kvforge.plans.jobs import matrix_multiply_job, word_count_job
+from kvforge.plans.jobs import matrix_multiply_job, multiply_staged, stage_complete, word_count_job
 from kvforge.plans.keyed import KeyedJob
 from kvforge.sources.sinks import read_ordered_output, read_text_output, write_key_values
 from kvforge.streaming import wordcount as sw
@@ -86,6 +86,26 @@ def test_matrix_job_refuses_bad_line_before_writing(spark, tmp_dir):
     assert not os.path.exists(f"{tmp_dir}/stage") and not os.path.exists(f"{tmp_dir}/out")
 
 
+def test_failed_matrix_job_leaves_no_earlier_output(spark, tmp_dir):
+    write_file(f"{tmp_dir}/m/part-0", LEFT)
+    write_file(f"{tmp_dir}/n/part-0", RIGHT)
+    folders = [f"{tmp_dir}/{name}" for name in ("m", "n", "stage", "out")]
+    matrix_multiply_job(spark, *folders)
+    write_file(f"{tmp_dir}/n/part-1", b"0;1;2")
+    with pytest.raises(ValueError, match="fields"):
+        matrix_multiply_job(spark, *folders)
+    for folder in folders[2:]:
+        assert read_text_output(spark, folder).isEmpty() and not stage_complete(spark, folder)
+
+
+def test_staged_product_replaces_both_folders(spark, tmp_dir):
+    entry = lambda v: spark.createDataFrame([(1, 1, v)], "i bigint, j bigint, v double")
+    for v in (2.0, 3.0):
+        multiply_staged(entry(v), entry(1.0), f"{tmp_dir}/stage", f"{tmp_dir}/out")
+        for folder in ("stage", "out"):
+            assert [r.value for r in read_text_output(spark, f"{tmp_dir}/{folder}").collect()] == [f"1 1 \t{v}"]
+
+
 def test_command_line_exit_status(tmp_dir):
     write_file(f"{tmp_dir}/in/f.txt", b"a,b\n")
     os.makedirs(f"{tmp_dir}/out")
@@ -94,7 +114,12 @@ def test_command_line_exit_status(tmp_dir):
         [sys.executable, "-m", "kvforge", "word-count", f"{tmp_dir}/in", f"{tmp_dir}/out"],
         env=env, capture_output=True, timeout=300,
     )
-    assert done.returncode == 1
+    assert done.returncode == 1 and b"already exists" in done.stderr
+    done = subprocess.run(
+        [sys.executable, "-m", "kvforge", "word-count", f"{tmp_dir}/in", f"{tmp_dir}/new"],
+        env=env, capture_output=True, timeout=300,
+    )
+    assert done.returncode == 0 and os.path.exists(f"{tmp_dir}/new/_SUCCESS")
 
 
 def test_keyed_job_reads_several_folders(spark, tmp_dir):

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from reference_rows import same_rows
 from kvforge.operators import matrix as mx
-from kvforge.operators.factorize import fit_factors, predict_cells
-from kvforge.operators.user import flat_reduce_groups, reduce_groups_pandas
+from kvforge.operators.factorize import factorize, fit_factors, predict_cells
+from kvforge.operators.iterative import cheapest_paths
+from kvforge.operators.user import flat_reduce_groups, reduce_groups_pandas, reduce_whole_groups
 from kvforge.queries import matrix as mq
 
 SQL_CHECKED = [
@@ -40,6 +41,9 @@ SQL_CHECKED = [
     (mq.duplicate_cells_query, mq.DUPLICATE_CELLS_SQL),
     (mq.zero_product_cells_query, mq.ZERO_CELLS_SQL),
     (mq.join_key_fanout_query, mq.FANOUT_SQL),
+    (mq.tagged_union_many_query, mq.TAGGED_UNION_MANY_SQL),
+    (mq.top_cells_per_row_query, mq.TOP_CELLS_SQL),
+    (mq.cheapest_paths_query, mq.CHEAPEST_PATHS_SQL),
     (mq.cell_text_sink_query, mq.CELL_TEXT_SQL),
 ]
 
@@ -185,3 +189,34 @@ def test_factorization_beats_mean_on_held_out_cells(spark):
     base = math.sqrt(sum((mean - r.v) ** 2 for r in scored) / len(scored))
     assert len(scored) > 0.9 * len(held)
     assert rmse < 0.5 * base
+
+
+def test_factors_estimate_the_missing_cells(spark):
+    # One taste: cell (i, j) is i * j. The last cell is missing.
+    cells = [(i, j, float(i * j)) for i in range(1, 7) for j in range(1, 7) if (i, j) != (6, 6)]
+    found = {(r.axis, r.idx): np.array(r.factors) for r in factorize(entries(spark, cells), rank=1, reg=0.001).collect()}
+    assert len(found) == 12
+    assert found["i", 6] @ found["j", 6] == pytest.approx(36, rel=0.05)
+    assert factorize(entries(spark, []), rank=1).count() == 0
+
+
+def test_matrix_factorization_covers_every_row_and_column(spark, small):
+    found = mq.matrix_factorization_query(spark, small)
+    stored = mq.matrix_transpose_query(spark, small)
+    assert found.where("axis = 'i'").count() == stored.select("j").distinct().count()
+    assert found.where("axis = 'j'").count() == stored.select("i").distinct().count()
+
+
+def test_whole_groups_are_never_split(spark):
+    rows = [(None if k % 5 == 0 else k % 5, k) for k in range(25_000)]
+    df = spark.createDataFrame(rows, "k bigint, x bigint").repartition(7)
+    ends = lambda key, group: [(key, next(group)[0], 1 + sum(1 for _ in group))]
+    found = reduce_whole_groups(df, "k", ends, "k bigint, least bigint, n bigint", order_by=["x"])
+    assert {tuple(r) for r in found.collect()} == {(k or None, k, 5000) for k in range(5)}
+    with pytest.raises(ValueError):
+        reduce_whole_groups(df.selectExpr("cast(k as double) k"), "k", ends, "k double")
+
+
+def test_negative_cost_fails(spark):
+    with pytest.raises(Exception, match="not a cost"):
+        cheapest_paths(entries(spark, [(3, 1, 1.0), (8, 9, -1.0)]), 3)

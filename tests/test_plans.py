@@ -5,6 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
+from kvforge.operators import words
+from kvforge.operators.classify import predict_naive_bayes, train_naive_bayes
 from kvforge.queries import matrix as mq
 from kvforge.queries import text as tq
 
@@ -33,8 +37,9 @@ def test_product_plan(spark, small):
     text = plan(mq.matrix_multiply_query(spark, small))
     assert "partial_sum" in text
     assert_no_slow_paths(text)
-    assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,a)]" in text
-    assert "ReadSchema: struct<matrix:string,line:string>" in text
+    scan = plan(mq.key_by_column_query(spark, small))
+    assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,a)]" in scan
+    assert "ReadSchema: struct<matrix:string,line:string>" in scan
 
 
 def test_top_k_per_group_limits_before_shuffle(spark, small):
@@ -63,15 +68,41 @@ def test_row_sums_use_partial_aggregation(spark, small):
     assert_no_slow_paths(text)
 
 
-def test_tf_idf_tokenizes_files_once(spark, small):
-    df = tq.tf_idf_query(spark, small)
-    df.collect()
-    text = plan(df)
-    final = text[: text.index("Initial Plan")] if "Initial Plan" in text else text
-    assert "ReusedExchange" in final
+def test_tf_idf_reads_saved_counts(spark, small):
+    text = plan(tq.tf_idf_query(spark, small))
+    assert "Generate" not in text and "Scan parquet" not in text
     assert_no_slow_paths(text)
 
 
+@pytest.fixture()
+def low_skew_thresholds(spark):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+
+
+def test_a_word_in_every_file_is_split_over_tasks(spark, low_skew_thresholds):
+    files = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "id file_id", "concat('tam,w', id % 50) content", "if(id % 2 = 0, 'a', 'b') topic"
+    )
+    weights = words.tf_idf(files)
+    assert weights.where("word = 'TAM' and tf = 0.5 and weight = 0").count() == 20_000
+    predicted = predict_naive_bayes(train_naive_bayes(files), files)
+    assert predicted.where("topic = if(file_id % 2 = 0, 'a', 'b')").count() == 20_000
+    for found in (weights, predicted):
+        found.collect()
+        assert "SortMergeJoin(skew=true)" in plan(found)
+
+
 def test_inverted_index_shuffles_once(spark, small):
     text = plan(tq.inverted_index_query(spark, small))
     assert "partial_collect_set" in text

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import unicodedata
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ import pytest
 
 import brute
 from reference_rows import same_rows
+from kvforge.operators import words
 from kvforge.queries import text as tq
 
 SQL_CHECKED = [
@@ -40,6 +43,8 @@ SQL_CHECKED = [
     (tq.word_cooccurrence_query, tq.WORD_COOCCURRENCE_SQL),
     (tq.line_stats_per_file_query, tq.LINE_STATS_SQL),
     (tq.tf_idf_query, tq.TF_IDF_SQL),
+    (tq.topic_keywords_query, tq.TOPIC_KEYWORDS_SQL),
+    (tq.word_file_matrix_query, tq.WORD_FILE_MATRIX_SQL),
     (tq.topic_naive_bayes_query, tq.NAIVE_BAYES_SQL),
     (tq.topic_classifier_accuracy_query, tq.CLASSIFIER_ACCURACY_SQL),
 ]
@@ -266,3 +271,30 @@ def test_intake_report_brute_force(spark, tables_dir, files):
         seen.add(key)
     got = {r.folder: list(r)[1:] for r in tq.intake_report_query(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_character_inventory(spark, tables_dir, files):
+    texts = [f["content"] or "" for f in files]
+    total, having = Counter("".join(texts)), Counter(c for text in texts for c in set(text))
+    want = {(ord(c), unicodedata.category(c), n, having[c]) for c, n in total.items()}
+    assert {tuple(r) for r in tq.character_inventory_query(spark, tables_dir).collect()} == want
+
+
+def _one_edit(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def test_spelling_suggestions_equal_all_pairs(spark):
+    rng = random.Random(5)
+    made = {"".join(rng.choices("AB\U0001F600", k=rng.randrange(7))): rng.randrange(1, 9) for _ in range(300)}
+    made |= {"X" * 3000: 1, "X" * 2999: 2, "LONELY": 4}
+    want = {}
+    for word, n in made.items():
+        near = [(-m, other) for other, m in made.items() if word and other and m > n and _one_edit(word, other)]
+        if near:
+            want[word] = (n, min(near)[1], -min(near)[0])
+    counts = spark.createDataFrame(list(made.items()), "word string, n bigint")
+    assert {r[0]: tuple(r[1:]) for r in words.spelling_suggestions(counts).collect()} == want

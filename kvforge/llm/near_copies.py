@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from kvforge.llm.components import connected_components
-from kvforge.session import checkpoint_root
+from kvforge.session import broadcast_if_small, checkpoint_root
 
 BITS = 64
 SEED = 42
@@ -31,6 +31,11 @@ PIECE = 1 << 20
 # Variants in a cell, and those of them that its task holds at a time.
 CELL = 2_000_000
 HELD = 400_000
+# Most prints in a cell, by how many bits a fuller one is dealt anew, and how many of those are
+# broadcast.
+CROWD = 50_000
+FURTHER = 6
+CROWDED = 10_000
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -138,39 +143,66 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def near_links(prints: DataFrame, max_distance: int = 4, cell: int = CELL) -> DataFrame:
+def _deal(rows: DataFrame, bits: int, more: int, half: int) -> DataFrame:
+    """Rows ``(print, cell)`` of cells that agree in ``bits`` low bits, dealt anew by ``more`` further ones.
+
+    A print goes to every cell that one of its variants lies in.
+    """
+    above = range(bits, bits + more)
+    flips = F.explode(F.array(*[F.lit(m).cast("bigint") for m in _flips(list(above), half)]))
+    constant = lambda number: F.lit(number).cast("bigint")
+    own = F.col("print").bitwiseAND(constant(sum(1 << b for b in above))).bitwiseXOR(F.col("flip"))
+    flipped = F.col("print").bitwiseAND(constant((1 << (bits + more)) - 1)).bitwiseXOR(F.col("cell"))
+    return (
+        rows.select("print", "cell", flips.alias("flip"))
+        .select("print", F.col("cell").bitwiseOR(own).alias("cell"))
+        .where(F.bit_count(flipped) <= half)
+    )
+
+
+def near_links(prints: DataFrame, max_distance: int = 4, cell: int = CELL, crowd: int = CROWD) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints at most ``max_distance`` bits apart.
 
     ``prints`` has distinct values in its one bigint column. Not every pair is listed, but any two
-    that are close enough are joined by a path of such links.
+    that are close enough are joined by a path of such links. Cells with more than ``crowd`` prints,
+    as texts from one template give, are dealt anew by further bits until none is left.
     """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be even: half of it is the reach of a variant")
+    checkpoint_root(prints.sparkSession)
     half = max_distance // 2
-    name = prints.columns[0]
     total = prints.count() * sum(comb(BITS, n) for n in range(half + 1))
     bits = min(max(ceil(log2(max(total, 1) / cell)), 0), 40)
-    low = (1 << bits) - 1
-
-    def meet(table: pa.Table) -> pa.Table:
-        values = table.column(0).to_numpy().view(np.uint64)
-        flipped = np.bitwise_count((values & np.uint64(low)) ^ table.column(1).to_numpy().view(np.uint64))
-        root = np.arange(len(values))
-        for a, b in _meetings(values, half - flipped.astype(np.int64), list(range(bits, BITS)), min(cell, HELD)):
-            close = np.bitwise_count(values[a] ^ values[b]) <= max_distance
-            root = _roots(len(values), np.concatenate([np.arange(len(values)), a[close]]), np.concatenate([root, b[close]]))
-        linked = np.flatnonzero(root != np.arange(len(values)))
-        signed = values.view(np.int64)
-        return pa.table({"a": signed[linked], "b": signed[root[linked]]})
-
-    flips = F.explode(F.array(*[F.lit(m).cast("bigint") for m in _flips(list(range(bits)), half)]))
-    return (
-        prints.select(F.col(name), flips.alias("flip"))
-        .select(name, F.col(name).bitwiseAND(F.lit(low).cast("bigint")).bitwiseXOR(F.col("flip")).alias("cell"))
-        .groupBy("cell")
-        .applyInArrow(meet, "a bigint, b bigint")
-        .distinct()
-    )
+
+    def meet_in(bits: int):
+        low = np.uint64((1 << bits) - 1)
+
+        def meet(table: pa.Table) -> pa.Table:
+            values = table.column(0).to_numpy().view(np.uint64)
+            flipped = np.bitwise_count((values & low) ^ table.column(1).to_numpy().view(np.uint64))
+            root = np.arange(len(values))
+            for a, b in _meetings(values, half - flipped.astype(np.int64), list(range(bits, BITS)), min(cell, HELD)):
+                close = np.bitwise_count(values[a] ^ values[b]) <= max_distance
+                root = _roots(len(values), np.concatenate([np.arange(len(values)), a[close]]), np.concatenate([root, b[close]]))
+            linked = np.flatnonzero(root != np.arange(len(values)))
+            signed = values.view(np.int64)
+            return pa.table({"a": signed[linked], "b": signed[root[linked]]})
+
+        return meet
+
+    rows = _deal(prints.select(F.col(prints.columns[0]).alias("print"), F.lit(0).cast("bigint").alias("cell")), 0, bits, half)
+    links = None
+    while rows is not None:
+        crowded = rows.groupBy("cell").count().where(F.col("count") > crowd).select("cell").checkpoint()
+        now, rest = rows, None
+        if bits + FURTHER < BITS and not crowded.isEmpty():
+            crowded = broadcast_if_small(crowded, CROWDED)
+            now = rows.join(crowded, "cell", "left_anti").select("print", "cell")
+            rest = _deal(rows.join(crowded, "cell", "left_semi"), bits, FURTHER, half).checkpoint()
+        found = now.groupBy("cell").applyInArrow(meet_in(bits), "a bigint, b bigint")
+        links = found if links is None else links.unionByName(found)
+        rows, bits = rest, bits + FURTHER
+    return links.distinct()
 
 
 def near_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:

@@ -42,8 +42,10 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text, monkeypatch):
     assert fingerprint(text.encode(), 4) == signed(plain_fingerprint(text))
 
 
-@pytest.mark.parametrize("distance,cell", [(0, 100), (2, 50), (4, 3000), (4, 2_000_000)])
-def test_links_connect_all_close_fingerprints(spark, distance, cell):
+@pytest.mark.parametrize(
+    "distance,cell,crowd", [(0, 100, 100), (2, 50, 100), (4, 3000, 100), (4, 2_000_000, 1000), (4, 2_000_000, 20)]
+)
+def test_links_connect_all_close_fingerprints(spark, distance, cell, crowd):
     draw = random.Random(distance + cell)
     prints = {draw.getrandbits(64) for _ in range(40)}
     for p in list(prints):
@@ -53,7 +55,7 @@ def test_links_connect_all_close_fingerprints(spark, distance, cell):
             prints.add(p)
     prints = sorted(prints)
     close = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= distance]
-    found = near_links(spark.createDataFrame([(signed(p),) for p in prints], "fingerprint bigint"), distance, cell)
+    found = near_links(spark.createDataFrame([(signed(p),) for p in prints], "fingerprint bigint"), distance, cell, crowd)
     got = [(r.a % (1 << 64), r.b % (1 << 64)) for r in found.collect()]
     assert all((a ^ b).bit_count() <= 64 for a, b in got)
     assert components(got, prints) == components(close, prints)

@@ -250,7 +250,7 @@ def daily_word_count_partitioned_query(spark: SparkSession, tables_dir: str) ->
     files = _files(spark, tables_dir, "arrived_at", "content")
     write_daily_word_counts(files, out)
     write_daily_word_counts(files, out, day=RERUN_DAY)
-    return spark.read.parquet(out).select("day", "word", "n")
+    return spark.read.schema("day date, word string, n bigint").parquet(out).select("day", "word", "n")
 
 
 def incremental_word_count_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,14 +83,6 @@ def read_coo(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     return coo_entries(read_lines(spark, folders), source="matrix")
 
 
-def split_valid(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Split lines into typed entries and a quarantine of malformed lines with reasons."""
-    checked = classify_lines(lines, line, keep)
-    valid = checked.where(F.col("reason").isNull()).select(*keep, *ENTRY_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select(*keep, line, "reason")
-    return valid, bad
-
-
 def write_validated(
     lines: DataFrame, path: str, keep: Sequence[str] = ("matrix", "path"), line: str = "line"
 ) -> str:
@@ -110,16 +102,13 @@ def write_validated(
     return path
 
 
-def read_entries(spark: SparkSession, path: str, keep: Sequence[str] = ("matrix", "path")) -> DataFrame:
-    """The typed entries of a table written by ``write_validated``."""
-    return spark.read.parquet(path).where(F.col("part") == "entries").select(*keep, *ENTRY_COLUMNS)
-
-
 def read_quarantine(
     spark: SparkSession, path: str, keep: Sequence[str] = ("matrix", "path"), line: str = "line"
 ) -> DataFrame:
-    """The malformed lines of a table written by ``write_validated``, with reasons."""
-    return spark.read.parquet(path).where(F.col("part") == "quarantine").select(*keep, line, "reason")
+    """The malformed lines of a table written by ``write_validated``, with reasons. The ``keep``
+    columns are strings."""
+    schema = ", ".join(f"`{c}` string" for c in (*keep, line, "reason", "part"))
+    return spark.read.schema(schema).parquet(path).where(F.col("part") == "quarantine").select(*keep, line, "reason")
 
 
 def cell_entries(lines: DataFrame, line: str = "line") -> DataFrame:

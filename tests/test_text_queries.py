@@ -14,6 +14,7 @@ import pytest
 import brute
 from reference_rows import same_rows
 from kvforge.operators import words
+from kvforge.queries import matrix as mq
 from kvforge.queries import text as tq
 
 SQL_CHECKED = [
@@ -298,3 +299,24 @@ def test_spelling_suggestions_equal_all_pairs(spark):
             want[word] = (n, min(near)[1], -min(near)[0])
     counts = spark.createDataFrame(list(made.items()), "word string, n bigint")
     assert {r[0]: tuple(r[1:]) for r in words.spelling_suggestions(counts).collect()} == want
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        tq.daily_word_count_partitioned_query,
+        tq.topic_naive_bayes_query,
+        tq.topic_keywords_query,
+        tq.character_inventory_query,
+        tq.word_file_matrix_query,
+        mq.coo_validate_query,
+        mq.matrix_factorization_query,
+        mq.top_cells_per_row_query,
+        mq.cheapest_paths_query,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_empty_tables_give_no_rows(spark, small, tmp_dir, query):
+    for name in ("text_files", "coo_lines"):
+        pq.write_table(pq.read_table(f"{small}/{name}.parquet").slice(0, 0), f"{tmp_dir}/{name}.parquet")
+    assert query(spark, tmp_dir).count() == 0

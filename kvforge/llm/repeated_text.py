@@ -151,18 +151,30 @@ class Snippets:
         return tuple(np.searchsorted(slots, [np.uint64(task << 32), np.uint64((task + 1) << 32)]).tolist())
 
 
-def _suffixes(text: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The suffix array of sorted strings, each ended by a zero at its stop."""
-    at, n = np.arange(len(text)), len(text)
-    key, known = np.zeros(n, np.int64), 7
-    for step in range(known):
-        key = key * 512 + np.where(at + step <= stops, text[np.minimum(at + step, n - 1)], 0)
-    rank = np.unique(key, return_inverse=True)[1]
-    while known <= (stops - at).max(initial=0):
-        ahead = np.where(at + known <= stops, rank[np.minimum(at + known, n - 1)] + 1, 0)
-        rank = np.unique(rank * (n + 1) + ahead, return_inverse=True)[1]
-        known *= 2
-    return np.argsort(rank, kind="stable")
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of their keys, and each place's rank; equal keys have the same one."""
+    order = np.argsort(keys)
+    ordered, rank = keys[order], np.zeros(len(keys), np.int64)
+    rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return order, rank
+
+
+def _suffixes(text: np.ndarray, length: int) -> np.ndarray:
+    """The places in a text, sorted by the ``length`` letters from there on. Ranks of several
+    successive stretches make up the next, longer one's key."""
+    n, letters, known, width, joined = len(text), text.astype(np.int64), 1, 9, 7
+    while True:
+        padded = np.concatenate([letters, np.zeros(known * joined, np.int64)])
+        key = padded[:n].copy()
+        for ahead in range(known, known * joined, known):
+            key <<= width
+            key += padded[ahead : ahead + n]
+        order, rank = _ranked(key)
+        known *= joined
+        if known >= length:
+            return order
+        letters, width = rank + 1, n.bit_length()
+        joined = 63 // width
 
 
 def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,18 +182,31 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
 
     Gives each one's number in the row of transforms laid end to end, and its block: suffixes of a
     block agree in all ``length`` bytes. No suffix is compared; each round puts every suffix behind
-    the byte that its transform holds, which extends the known order by one byte.
+    the bytes that its transform gives for it, which extends the known order by as many. They are
+    as many as fit in 16 bits, since numbers of that size are sorted in linear time.
     """
     letters = np.concatenate(transforms)
     kind = np.uint8 if len(transforms) < 256 else np.uint32
     source = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
+    used = np.bincount(letters) > 0
+    letters, base = (np.cumsum(used) - 1).astype(np.uint16)[letters], max(int(used.sum()), 2)
+    # From each suffix to the one that is a letter longer, in the same transform.
+    order = np.argsort(letters, kind="stable")
+    longer = np.empty(len(letters), np.int64)
+    longer[order[np.argsort(source[order], kind="stable")]] = np.arange(len(letters))
+    several, ahead, step = letters, letters, 1
+    while base ** (step + 1) <= 1 << 16 and step < length:
+        ahead = ahead[longer]
+        several = several + ahead * np.uint16(base**step)
+        step += 1
+
     block = np.zeros(len(letters), np.int32)
     here = np.empty_like(letters)
-    for _ in range(length):
-        here[np.argsort(source, kind="stable")] = letters
+    for added in [several] * (length // step) + [letters] * (length % step):
+        here[np.argsort(source, kind="stable")] = added
         order = np.argsort(here, kind="stable")
         source, block, sorted_ = source[order], block[order], here[order]
-        block[1:] = np.cumsum((block[1:] != block[:-1]) | (sorted_[1:] != sorted_[:-1]))
+        np.cumsum((block[1:] != block[:-1]) | (sorted_[1:] != sorted_[:-1]), out=block[1:])
         block[0] = 0
     number = np.empty(len(letters), np.int64)
     number[np.argsort(source, kind="stable")] = np.arange(len(letters))
@@ -202,7 +227,7 @@ def _earliest(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int
         first = np.cumsum(some + 1) - some - 1
         letters[_spread(first, some)] = text[ends[low] - sizes[low] : ends[high - 1]].astype(np.uint16) + 1
         stop = np.repeat(first + some, some + 1)
-        order = _suffixes(letters, stop)
+        order = _suffixes(letters, length)
         transforms.append(letters[order - 1])
         places.append(order + base)
         owners.append(np.repeat(np.arange(low, high), some + 1))

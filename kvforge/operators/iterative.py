@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from kvforge.operators.matrix import sum_by_cell
 from kvforge.session import checkpoint_root
 
+LINKS_PER_PARTITION = 2_000_000
+
 
 def power_iteration(
     g: DataFrame,
@@ -34,13 +36,10 @@ def power_iteration(
     """
     spark = g.sparkSession
     checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (
-        sum_by_cell(g)
-        .select("i", F.col("j").alias("k"), F.col("v").alias("w"))
-        .repartition(parts, "k")
-        .checkpoint()
-    )
+    cells = sum_by_cell(g).select("i", F.col("j").alias("k"), F.col("v").alias("w")).checkpoint()
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(least, cells.count() // LINKS_PER_PARTITION)
+    links = cells.repartition(parts, "k").checkpoint()
     nodes = links.select(F.col("i").alias("node")).union(links.select(F.col("k").alias("node"))).distinct()
     n_nodes = nodes.count()
     if n_nodes == 0:

@@ -19,6 +19,8 @@ from kvforge.session import broadcast_if_small, checkpoint_root
 # Dimension tables (such as folders) up to this many rows are broadcast after a count.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_TOPICS = 10_000
+# Digests of 32 bytes, so at most a few megabytes.
+MAX_BROADCAST_DIGESTS = 100_000
 
 
 def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -49,6 +51,23 @@ def word_count_by_folder(files: DataFrame, folders: DataFrame) -> DataFrame:
     return counts.join(paths, "folder_id").select("folder", "word", "n")
 
 
+def drop_redeliveries(files: DataFrame, same: tuple[str, ...] = ("folder_id", "name"), content: str = "content") -> DataFrame:
+    """``files`` with one row for each combination of the ``same`` columns and the text.
+
+    Files are compared by digest first. Only those whose digest occurs again are shuffled with
+    their text; the others stay where they are, as long as the repeated digests can be broadcast.
+    Nulls equal each other.
+    """
+    checkpoint_root(files.sparkSession)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*same, F.sha2(content, 256).alias("_text"))), 256))
+    marked = files.withColumn("_digest", digest)
+    repeated = marked.groupBy("_digest").count().where("count > 1").select("_digest").checkpoint()
+    repeated = broadcast_if_small(repeated, MAX_BROADCAST_DIGESTS)
+    once = marked.join(repeated, "_digest", "left_anti").drop("_digest")
+    again = marked.join(repeated, "_digest", "left_semi").drop("_digest")
+    return once.unionByName(again.dropDuplicates([*same, content]))
+
+
 def distinct_words(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """``(file_id, word, tf_n)``: each word of each file once, with its token count there."""
     return count_words(words_of_files(files, keep=(id_col,)), (id_col,)).withColumnRenamed("n", "tf_n")

@@ -135,9 +135,8 @@ def write_daily_word_counts(files: DataFrame, path: str, day: str | None = None)
     if day is not None:
         files = files.where(F.to_date(F.col("arrived_at")) == F.lit(day).cast("date"))
     counts = daily_word_counts(files)
-    # The counts are already spread over tasks by (day, word); each task writes its share
-    # of every day, so a busy day is written by many tasks, not funnelled into one.
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    # A day's rows meet in few tasks, so it gets few files; adaptive execution splits a busy day.
+    counts.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return path
 
 

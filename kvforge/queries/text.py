@@ -66,9 +66,8 @@ def word_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_deduplicated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Redeliveries (equal folder, name and text) count once; the dedup pre-aggregates per task."""
-    files = _files(spark, tables_dir, "folder_id", "name", "content").dropDuplicates(["folder_id", "name", "content"])
-    return words.word_count(files)
+    """Redeliveries (equal folder, name and text) count once."""
+    return words.word_count(words.drop_redeliveries(_files(spark, tables_dir, "folder_id", "name", "content")))
 
 
 def word_count_by_folder_query(spark: SparkSession, tables_dir: str) -> DataFrame:

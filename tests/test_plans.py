@@ -103,6 +103,15 @@ def test_a_word_in_every_file_is_split_over_tasks(spark, low_skew_thresholds):
         assert "SortMergeJoin(skew=true)" in plan(found)
 
 
+def test_only_redelivered_texts_are_shuffled(spark):
+    files = [(n % 3, f"f{n}", f"a,b,{n}") for n in range(40)]
+    rows = spark.createDataFrame([*files, *files[:4], (0, "f0", None), (0, "f0", None), (None, "f0", "a")], "folder_id int, name string, content string")
+    kept = words.drop_redeliveries(rows)
+    assert sorted(kept.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+    once = plan(kept).split("Union")[1]
+    assert "LeftAnti" in once and "BroadcastHashJoin" in once
+
+
 def test_inverted_index_shuffles_once(spark, small):
     text = plan(tq.inverted_index_query(spark, small))
     assert "partial_collect_set" in text

@@ -11,7 +11,9 @@ corpus would move every byte many times, so only text that may repeat is sorted:
    further each time. What still lies together after ``length`` rounds is a repeated string.
 3. Every shard learns which of its strings an earlier document has, and removes their bytes.
 
-Equal snippets of a shard travel once, so a passage that millions of documents share is small.
+Equal snippets of a shard travel once, so the inside of a passage that millions of documents share
+is small. Snippets at its ends also hold text of each document's own, and all have the same hash. Where
+too many different ones do, their strings travel instead, each to a task that its whole text decides.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ LENGTH = 50
 SHARD = 2 << 20
 MEETING = 4 << 20
 PART = 1 << 20
+# Most different snippets with one hash that meet in one task.
+CROWD = 1 << 14
 # Most strings in a snippet: one bit each tells whether it repeats.
 RUN = 32
 
@@ -86,10 +90,43 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def _slots(hashes: np.ndarray, tasks: int) -> np.ndarray:
+    """A task for each hash, in the upper half, and a number to tell hashes apart there."""
+    mixed = _scramble(hashes)
+    return ((mixed >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32)) | (mixed & np.uint64(0xFFFFFFFF))
+
+
+def _grouped(slots: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by slot, then name, and where in it a new pair of them begins."""
+    order = np.lexsort([names, slots])
+    first = np.ones(len(order), bool)
+    first[1:] = (names[order][1:] != names[order][:-1]) | (slots[order][1:] != slots[order][:-1])
+    return order, first
+
+
+@dataclass
+class Shared:
+    """What a shard compares with others, in order of the tasks it meets them in: first string,
+    strings, document, and group of equal ones. For each group: an example, the least document id,
+    the slot."""
+
+    starts: np.ndarray
+    strings: np.ndarray
+    docs: np.ndarray
+    group: np.ndarray
+    examples: np.ndarray
+    earliest: np.ndarray
+    slots: np.ndarray
+
+
 @dataclass
 class Snippets:
-    """The snippets of a shard: first string, strings, document, slot; ``slots`` are the distinct ones."""
+    """The snippets of a shard: first string, strings, document, slot; ``slots`` are the distinct ones.
+    ``parts`` has the hash of the part at each place; those at ``cover`` from its start on cover a string."""
 
+    tasks: int
+    parts: np.ndarray
+    cover: tuple[int, ...]
     starts: np.ndarray
     strings: np.ndarray
     docs: np.ndarray
@@ -102,7 +139,7 @@ class Snippets:
     def of(cls, text: np.ndarray, sizes: np.ndarray, length: int, tasks: int) -> Snippets:
         if len(text) < length:
             none = np.zeros(0, np.int64)
-            return cls(none, none, none, none, none.astype(np.uint64), none, none)
+            return cls(tasks, none.astype(np.uint64), (), none, none, none, none.astype(np.uint64), none.astype(np.uint64), none, none)
         parts, least, part = _hashes(text, length)
         ends = np.cumsum(sizes)
         inside = np.ones(len(text), bool)
@@ -119,32 +156,52 @@ class Snippets:
         cuts = -(-strings // run)
         nth = _spread(np.zeros_like(cuts), cuts)
         starts, strings = np.repeat(starts, cuts) + run * nth, np.minimum(np.repeat(strings, cuts) - run * nth, run)
-        mixed = _scramble(least[starts])
-        slots = ((mixed >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32)) | (mixed & np.uint64(0xFFFFFFFF))
-        # The first and the last string cover a snippet, and two parts cover a string.
-        names, back = strings.astype(np.uint64), length - part
-        for at in (starts, starts + back, starts + strings - 1, starts + strings - 1 + back):
-            names = names * _ODD + parts[at]
-        distinct, slot, times = np.unique(slots, return_inverse=True, return_counts=True)
-        return cls(starts, strings, np.searchsorted(ends, starts, "right"), names, distinct, slot, times)
-
-    def shared(self, replies: list[dict], doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Snippets that may repeat; for each its group of equal ones; and by group, in order of
-        the tasks they meet in: an example, the least document id, the task."""
-        known = self.times > 1
+        distinct, slot, times = np.unique(_slots(least[starts], tasks), return_inverse=True, return_counts=True)
+        back = length - part
+        cover = (0, back) if back <= part else (0, back // 2, back)
+        found = cls(tasks, parts, cover, starts, strings, np.searchsorted(ends, starts, "right"), parts[:0], distinct, slot, times)
+        found.names = found.named(starts, strings)
+        return found
+
+    def named(self, starts: np.ndarray, strings: np.ndarray) -> np.ndarray:
+        """A hash of all the text of snippets."""
+        names = strings.astype(np.uint64)
+        for string in (starts, starts + strings - 1):  # the first and the last one cover a snippet
+            for ahead in self.cover:
+                names = names * _ODD + self.parts[string + ahead]
+        return names
+
+    def several(self) -> np.ndarray:
+        """The places in ``slots`` that several different snippets have, then how many these are."""
+        those = np.flatnonzero(self.times[self.slot] > 1)
+        order, first = _grouped(self.slot[those], self.names[those])
+        place, different = np.unique(self.slot[those[order[first]]], return_counts=True)
+        return np.stack([place, different])[:, different > 1].astype("<u4")
+
+    def shared(self, replies: list[dict], doc_ids: np.ndarray) -> Shared:
+        """The snippets that may repeat. Those of crowded slots are taken apart into their strings."""
+        known, crowded = self.times > 1, np.zeros(len(self.times), bool)
         for reply in replies:
             if reply["kind"] == 0:
                 low, high = self.part(self.slots, reply["task"])
-                known[low:high] |= np.unpackbits(np.frombuffer(reply["data"], np.uint8), count=high - low).astype(bool)
+                bits = np.unpackbits(np.frombuffer(reply["data"], np.uint8).reshape(2, -1), axis=1, count=high - low).astype(bool)
+                known[low:high] |= bits[0]
+                crowded[low:high] = bits[1]
         those = np.flatnonzero(known[self.slot])
-        order = those[np.lexsort([self.names[those], self.slot[those]])]
-        first = np.ones(len(order), bool)
-        first[1:] = (self.names[order][1:] != self.names[order][:-1]) | (self.slot[order][1:] != self.slot[order][:-1])
-        group = np.cumsum(first) - 1
+        apart = crowded[self.slot[those]]
+        those, split = those[~apart], those[apart]
+        starts, strings, docs, names, slots = (x[those] for x in (self.starts, self.strings, self.docs, self.names, self.slots[self.slot]))
+        if len(split):
+            single = _spread(self.starts[split], self.strings[split])
+            one = np.ones_like(single)
+            own = self.named(single, one)
+            starts, strings, names = np.append(starts, single), np.append(strings, one), np.append(names, own)
+            docs, slots = np.append(docs, np.repeat(self.docs[split], self.strings[split])), np.append(slots, _slots(own, self.tasks))
+        order, first = _grouped(slots, names)
+        group, docs = np.cumsum(first) - 1, docs[order]
         earliest = np.full(int(first.sum()), _NONE)
-        np.minimum.at(earliest, group, doc_ids[self.docs[order]])
-        examples = order[first]
-        return order, group, examples, earliest, self.slots[self.slot[examples]]
+        np.minimum.at(earliest, group, doc_ids[docs])
+        return Shared(starts[order], strings[order], docs, group, np.flatnonzero(first), earliest, slots[order[first]])
 
     @staticmethod
     def part(slots: np.ndarray, task: int) -> tuple[int, int]:
@@ -301,7 +358,9 @@ def _shards(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, meeting: int = MEETING) -> DataFrame:
+def repeated_text(
+    docs: DataFrame, length: int = LENGTH, shard: int = SHARD, meeting: int = MEETING, crowd: int = CROWD
+) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)``: one row per row of ``docs (doc_id, text)``.
 
     Texts count as UTF-8 bytes. ``removed`` lists the runs ``(start, end)`` of bytes that lie in any
@@ -328,14 +387,19 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
 
     def tell_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            slots = opened(row)[3].slots
+            found = opened(row)[3]
+            slots, (places, different) = found.slots, found.several()
             met = np.unique(slots >> np.uint64(32)).astype(np.int64).tolist()
             parts = [Snippets.part(slots, task) for task in met]
+            cuts = [np.searchsorted(places, part) for part in parts]
             yield pa.RecordBatch.from_pydict(
                 {
                     "task": pa.array(met, pa.int64()),
                     "shard": pa.array([row["shard"]] * len(met), pa.int64()),
                     "data": pa.array([_planes(np.diff(slots[a:b].astype("<u4"), prepend=np.uint32(0))) for a, b in parts], pa.binary()),
+                    "several": pa.array(
+                        [np.stack([places[i:j] - np.uint32(a), different[i:j]]).tobytes() for (a, _), (i, j) in zip(parts, cuts)], pa.binary()
+                    ),
                 }
             )
 
@@ -345,26 +409,32 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
         ordered = np.sort(every)
         # None of these is beyond the last place, where the largest one itself stands.
         twice = np.append(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), ordered[-1:])
-        met = np.searchsorted(twice[:-1], every)
-        met = (twice[met] == every) & (met < len(twice) - 1)
-        bits = [np.packbits(x).tobytes() for x in np.split(met, np.cumsum([len(x) for x in lists])[:-1])]
+        at = np.searchsorted(twice[:-1], every)
+        met = (twice[at] == every) & (at < len(twice) - 1)
+        ends = np.cumsum([len(x) for x in lists])
+        different = np.ones(len(every), np.int64)
+        for end, hashes, several in zip(ends, lists, table["several"]):
+            places, counts = np.frombuffer(several.as_py(), "<u4").reshape(2, -1)
+            different[end - len(hashes) + places] = counts
+        crowded = np.where(met, np.bincount(at[met], different[met], len(twice))[at], different) > crowd
+        bits = [np.packbits(x, axis=1).tobytes() for x in np.split(np.stack([met, crowded]), ends[:-1], axis=1)]
         return pa.table({"shard": table["shard"], "task": table["task"], "kind": pa.array([0] * len(bits), pa.int32()), "data": pa.array(bits, pa.binary())})
 
     def tell_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             text, _, ids, found = opened(row)
-            _, _, examples, earliest, slots = found.shared(row["replies"] or [], ids)
-            for task in np.unique(slots >> np.uint64(32)).astype(np.int64).tolist():
-                a, b = Snippets.part(slots, task)
-                those = examples[a:b]
-                sizes = found.strings[those] + length - 1
+            shared = found.shared(row["replies"] or [], ids)
+            for task in np.unique(shared.slots >> np.uint64(32)).astype(np.int64).tolist():
+                a, b = Snippets.part(shared.slots, task)
+                those = shared.examples[a:b]
+                sizes = shared.strings[those] + length - 1
                 yield pa.RecordBatch.from_pydict(
                     {
                         "task": pa.array([task], pa.int64()),
                         "shard": pa.array([row["shard"]], pa.int64()),
-                        "counts": pa.array([found.strings[those].astype(np.uint8).tobytes()], pa.binary()),
-                        "docs": pa.array([_planes(earliest[a:b])], pa.binary()),
-                        "text": pa.array([pa.compress(text[_spread(found.starts[those], sizes)], codec="zstd", asbytes=True)], pa.binary()),
+                        "counts": pa.array([shared.strings[those].astype(np.uint8).tobytes()], pa.binary()),
+                        "docs": pa.array([_planes(shared.earliest[a:b])], pa.binary()),
+                        "text": pa.array([pa.compress(text[_spread(shared.starts[those], sizes)], codec="zstd", asbytes=True)], pa.binary()),
                     }
                 )
 
@@ -382,15 +452,15 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
         for row in rows_of(batches):
             text, sizes, ids, found = opened(row)
             replies = row["replies"] or []
-            order, group, examples, earliest, _ = found.shared(replies, ids)
+            shared = found.shared(replies, ids)
             told = b"".join(r["data"] for r in sorted(replies, key=lambda r: r["task"]) if r["kind"] == 1)
-            masks = np.frombuffer(told, "<u4")[group] if len(order) else np.zeros(0, "<u4")
+            masks = np.frombuffer(told, "<u4")[shared.group] if len(shared.group) else np.zeros(0, "<u4")
             # Of equal snippets in this shard, those after the first document's repeat it.
-            masks = np.where(ids[found.docs[order]] > earliest[group], np.uint32(0xFFFFFFFF), masks)
-            strings = found.strings[order]
+            masks = np.where(ids[shared.docs] > shared.earliest[shared.group], np.uint32(0xFFFFFFFF), masks)
+            strings = shared.strings
             nth = _spread(np.zeros_like(strings), strings)
             repeats = np.zeros(len(text) + length, np.int64)
-            repeats[length + _spread(found.starts[order], strings)] = (np.repeat(masks, strings) >> nth.astype(np.uint32)) & np.uint32(1)
+            repeats[length + _spread(shared.starts, strings)] = (np.repeat(masks, strings) >> nth.astype(np.uint32)) & np.uint32(1)
             sums = np.cumsum(repeats)
             gone = sums[length:] > sums[:-length]
             ends = np.cumsum(sizes)
@@ -416,7 +486,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, shard: int = SHARD, mee
         return shards.join(grouped, "shard", "left")
 
     reply = "shard bigint, task bigint, kind int, data binary"
-    hashes = shards.mapInArrow(tell_hashes, "task bigint, shard bigint, data binary")
+    hashes = shards.mapInArrow(tell_hashes, "task bigint, shard bigint, data binary, several binary")
     first = hashes.groupBy("task").applyInArrow(match_hashes, reply).checkpoint()
     snippets = answered(first).mapInArrow(tell_snippets, "task bigint, shard bigint, counts binary, docs binary, text binary")
     # Not saved: within one plan, both uses of the shards read the same shuffle.

@@ -1,8 +1,10 @@
 import random
+import uuid
 
 import numpy as np
 import pytest
 
+from kvforge.llm import repeated_text as module
 from kvforge.llm.repeated_text import merge_transforms, repeated_text
 
 
@@ -21,8 +23,11 @@ def expected(rows, length):
         yield n, len(text), len(gone), bytes(b for at, b in enumerate(text) if at not in gone)
 
 
-@pytest.mark.parametrize("length,shard,meeting", [(50, 1 << 20, 1 << 20), (50, 500, 1500), (9, 300, 1000)])
-def test_removed_bytes_match_brute_force(documents, prose, length, shard, meeting):
+@pytest.mark.parametrize(
+    "length,shard,meeting,crowd",
+    [(50, 1 << 20, 1 << 20, 1 << 14), (50, 500, 1500, 1 << 14), (9, 300, 1000, 1 << 14), (50, 500, 1500, 2), (9, 3000, 1000, 0)],
+)
+def test_removed_bytes_match_brute_force(documents, prose, length, shard, meeting, crowd):
     draw = random.Random(length + shard)
     rows = []
     for n in range(90):
@@ -35,10 +40,30 @@ def test_removed_bytes_match_brute_force(documents, prose, length, shard, meetin
     rows += [(90, None), (91, ""), (92, "a" * 400), (93, "a" * 70), (94, "ab" * 90 + "\0\0"), (95, "ba" * 40), (96, "é漢" * 40), (97, "x漢é漢" * 30)]
     rows += [(98, rows[5][1]), (99, rows[5][1]), (99, rows[5][1])]
     draw.shuffle(rows)
-    got = [(r.doc_id, r.n_bytes, sum(e - s for s, e in r.removed), bytes(r.kept)) for r in repeated_text(documents(rows), length, shard, meeting).collect()]
+    got = [(r.doc_id, r.n_bytes, sum(e - s for s, e in r.removed), bytes(r.kept)) for r in repeated_text(documents(rows), length, shard, meeting, crowd).collect()]
     assert sorted(got) == sorted(expected(rows, length))
 
 
+def test_the_ends_of_a_common_passage_are_dealt_to_many_tasks(documents, prose, monkeypatch, tmp_path):
+    common = prose(0, 30)
+    rows = [(n, f"{prose(2 * n + 1, 12)} {common} {prose(2 * n + 2, 12)}") for n in range(400)]
+    compare, largest = module._compare, []
+    for crowd in (1 << 14, 50):
+        folder = tmp_path / str(crowd)
+        folder.mkdir()
+
+        def measured(counts, docs, text, length, folder=str(folder)):
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+                file.write(str(len(text)))
+            return compare(counts, docs, text, length)
+
+        monkeypatch.setattr(module, "_compare", measured)
+        got = repeated_text(documents(rows), 50, 20_000, 1_000, crowd).collect()
+        assert sorted((r.doc_id, r.n_bytes, sum(e - s for s, e in r.removed), bytes(r.kept)) for r in got) == sorted(expected(rows, 50))
+        largest.append(max(int(file.read_text()) for file in folder.iterdir()))
+    assert largest[1] < largest[0] / 2, largest
+
+
 def test_transforms_merge_into_sorted_suffixes():
     draw = random.Random(2)
     strings = sorted({"".join(draw.choices("ab", k=draw.randrange(5, 12))) for _ in range(60)})

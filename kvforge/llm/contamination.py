@@ -140,14 +140,14 @@ def _shards(texts: pa.Array, size: int) -> Iterator[list[bytes]]:
 
 def _blocks(benchmark: DataFrame, window: int, block: int) -> Iterator[Queries]:
     """The benchmark's windows, in blocks of bounded size that reach the driver one at a time."""
-    queries, held = Queries(window), 0
+    queries, held, none = Queries(window), 0, True
     for item, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         queries.add(item or "", bytes(text or b""))
         held += len(text or b"")
         if held >= block:
             yield queries
-            queries, held = Queries(window), 0
-    if queries.windows or not held:
+            queries, held, none = Queries(window), 0, False
+    if queries.windows or none:  # one block at least, since it also counts the texts' words
         yield queries
 
 

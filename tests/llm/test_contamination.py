@@ -57,6 +57,14 @@ def test_passages_have_their_place_and_length(spark, documents, prose):
     assert [tuple(p) for p in found.first().f.passages] == [("7", 2, 17)]
 
 
+def test_a_benchmark_without_words_hits_nothing(spark, documents):
+    benchmark = spark.createDataFrame([(1, "!!!"), (2, "?")], "item_id bigint, text string")
+    docs = documents({1: "a b", 2: None})
+    found = docs.select(benchmark_passages(docs.text, benchmark).alias("f")).collect()
+    assert sorted(tuple(r.f) for r in found) == [(0, 0, []), (2, 0, [])]
+    assert drop_contaminated(docs, benchmark).count() == 2
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert drop_contaminated(documents({1: "a", 2: None}), none).count() == 2

@@ -40,16 +40,20 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class Queries:
-    """Windows of benchmark items, as numbers of their words; equal windows are one."""
+    """Windows of benchmark items, as numbers of their words; equal windows are one.
+
+    Each has its places in the texts that hold it, by the text's number in ``items``."""
 
     window: int
     numbers: dict[bytes, int] = field(default_factory=dict)
-    windows: dict[tuple[int, ...], set[str]] = field(default_factory=dict)
+    windows: dict[tuple[int, ...], dict[int, list[int]]] = field(default_factory=dict)
+    items: list[str] = field(default_factory=list)
 
     def add(self, item_id: str, text: bytes) -> None:
         words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
         for at in range(max(len(words) - self.window, 0) + 1 if words else 0):
-            self.windows.setdefault(tuple(words[at : at + self.window]), set()).add(item_id)
+            self.windows.setdefault(tuple(words[at : at + self.window]), {}).setdefault(len(self.items), []).append(at)
+        self.items.append(item_id)
 
 
 def _suffix_array(words: np.ndarray, depth: int, shortest: int) -> np.ndarray:
@@ -99,7 +103,22 @@ def _runs(places: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in runs]
 
 
-def _search_shard(texts: list[bytes], queries: Queries) -> list[tuple[int, dict[str, list[tuple[int, int]]]]]:
+def _verbatim(hits: list[tuple[int, int, list[int]]]) -> Iterator[tuple[int, int]]:
+    """The longest runs, (start, words), that stand in an item as they are. ``hits`` has, by place,
+    the windows found: place, words, places in the item."""
+    going: dict[int, int] = {}  # from a run's last window in the item to the run's start
+    end = last = -2
+    for place, size, inside in hits:
+        now = {at: going.get(at - 1, place) if place == last + 1 else place for at in inside}
+        # Of the runs that end here, the first to start holds the others, unless one that goes on does.
+        if going and (start := min(going.values())) < min(now.values()):
+            yield start, end - start
+        going, last, end = now, place, place + size
+    if going:
+        yield (start := min(going.values())), end - start
+
+
+def _search_shard(texts: list[bytes], queries: Queries) -> list[tuple[int, dict[str, set[tuple[int, int]]]]]:
     """For each text, how many words it has, and each item's passages in it: (start, words)."""
     number = queries.numbers.get
     parts, sizes = [], []
@@ -114,15 +133,15 @@ def _search_shard(texts: list[bytes], queries: Queries) -> list[tuple[int, dict[
     order = _suffix_array(words, max(map(len, wanted)), min(map(len, wanted)))
     low, high = _search(words, order, wanted)
     starts = np.cumsum([0, *(n + 1 for n in sizes)])
-    hits: dict[tuple[int, str], list[tuple[int, int]]] = {}
+    hits: dict[tuple[int, int], list[tuple[int, int, list[int]]]] = {}
     for n in np.flatnonzero(low < high).tolist():
         places = order[low[n] : high[n]]
         owners = np.searchsorted(starts, places, "right") - 1
         for doc, place in zip(owners.tolist(), (places - starts[owners]).tolist()):
-            for item in queries.windows[wanted[n]]:
-                hits.setdefault((doc, item), []).append((place, len(wanted[n])))
-    for (doc, item), spans in hits.items():
-        found[doc][1][item] = _runs(*np.array(sorted(spans)).T)
+            for item, inside in queries.windows[wanted[n]].items():
+                hits.setdefault((doc, item), []).append((place, len(wanted[n]), inside))
+    for (doc, item), windows in hits.items():
+        found[doc][1].setdefault(queries.items[item], set()).update(_verbatim(sorted(windows)))
     return found
 
 
@@ -163,7 +182,7 @@ def _search_texts(queries: Queries, shard: int):
                 passages += [
                     {"item_id": item, "start": start, "words": size}
                     for item, runs in sorted(items.items())
-                    for start, size in runs
+                    for start, size in sorted(runs)
                 ]
                 spans = sorted((p["start"], p["words"]) for p in passages)
                 hit = sum(size for _, size in _runs(*np.array(spans).T)) if spans else 0
@@ -178,7 +197,7 @@ def benchmark_passages(text: Column, benchmark: DataFrame, window: int = WINDOW,
 
     ``benchmark`` has ``item_id`` and ``text``. Each ``window`` successive words of an item are
     looked up; an item of fewer words is looked up whole, one without words, or null, never.
-    ``passages`` lists, for every item, the longest runs of the text's words that its windows cover:
+    ``passages`` lists, for every item, the longest runs of the text's words that stand in it verbatim:
     ``item_id``, first word and number of words. ``n_hit`` counts the words in any of them. A null
     text has no words.
     """

@@ -57,6 +57,14 @@ def test_passages_have_their_place_and_length(spark, documents, prose):
     assert [tuple(p) for p in found.first().f.passages] == [("7", 2, 17)]
 
 
+def test_passages_stand_in_the_item_verbatim(spark, documents):
+    benchmark = spark.createDataFrame([(7, "a b c d x b c d e f y a b c")], "item_id int, text string")
+    docs = documents({1: "a b c d e f a b c d"})
+    found = docs.select(benchmark_passages(docs.text, benchmark, 3).alias("f")).first().f
+    assert [tuple(p) for p in found.passages] == [("7", 0, 4), ("7", 1, 5), ("7", 6, 4)]
+    assert found.n_hit == 10
+
+
 def test_a_benchmark_without_words_hits_nothing(spark, documents):
     benchmark = spark.createDataFrame([(1, "!!!"), (2, "?")], "item_id bigint, text string")
     docs = documents({1: "a b", 2: None})

@@ -40,19 +40,45 @@ def plain_address(url: Column) -> Column:
     )
 
 
+def _without_dots(path: Column) -> Column:
+    """The path after its steps ``.`` (stay) and ``..`` (one folder up)."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(walked, "/")).otherwise(path)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The address that a link on a page leads to; null for an empty link."""
+    scheme, path = F.regexp_extract(page, r"(?s)^(.*?)://", 1), path_of(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    file, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    own = F.concat(scheme, F.lit("://"), host_of(page))
+    return (
+        F.when(target == "", None)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("#"), page)
+        .when(file == "", F.concat(own, path, rest))
+        .otherwise(F.concat(own, _without_dots(F.when(file.startswith("/"), file).otherwise(F.concat(folder, file))), rest))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between addresses of one page, read from ``pages (url, html)``.
 
     They come from canonical links and refresh redirects in the page, and from the address to its
-    plain form. A target without a scheme that starts with ``/`` is on the page's own host; other
-    relative targets are ignored.
+    plain form. Relative targets start from the page's address.
     """
     def target(pattern: str) -> Column:
-        found = F.regexp_extract("html", pattern, 1)
-        own = F.concat(F.lit("https://"), host_of(F.col("url")))
-        return F.when(found.startswith("/") & ~found.startswith("//"), F.concat(own, found)).otherwise(found)
+        return plain_address(resolved(F.regexp_extract("html", pattern, 1), F.col("url")))
 
-    ends = F.explode(F.array(plain_address(F.col("url")), plain_address(target(_CANONICAL)), plain_address(target(_REFRESH))))
+    ends = F.explode(F.array(plain_address(F.col("url")), target(_CANONICAL), target(_REFRESH)))
     return pages.select(F.col("url").alias("a"), ends.alias("b")).where("a is not null and b is not null and a <> b")
 
 

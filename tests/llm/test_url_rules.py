@@ -1,6 +1,6 @@
 import pytest
 
-from kvforge.llm.url_rules import judge_pages, plain_address
+from kvforge.llm.url_rules import judge_pages, plain_address, resolved
 
 RULES = [
     ("com", "/", "allow"),
@@ -65,6 +65,32 @@ def test_aliases_share_a_verdict_and_allow_comes_first(verdicts):
     assert [v[3] for v in verdicts(pages)] == ["block", "block", "block", "block", "block", "allow", "block", "allow"]
 
 
+def test_relative_targets_pass_on_a_verdict(verdicts):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [("https://one.org/a", link("//b.net/x1")), ("https://two.org/d/e", link("f")), ("https://two.org/d/f", link("//b.net/x2"))]
+    assert [v[3] for v in verdicts(pages)] == ["block"] * 3
+
+
+def test_links_are_resolved_from_the_page(spark):
+    page = "http://a.org/b/c/d?q=1"
+    targets = {
+        "//x.org/y": "http://x.org/y",
+        "https://x.org/../y": "https://x.org/../y",
+        "e": "http://a.org/b/c/e",
+        "./e?u=/../v": "http://a.org/b/c/e?u=/../v",
+        "../e/": "http://a.org/b/e/",
+        "../../../e": "http://a.org/e",
+        "..": "http://a.org/b/",
+        "/e/./f": "http://a.org/e/f",
+        "?r=2": "http://a.org/b/c/d?r=2",
+        "#f": page,
+        "": None,
+    }
+    rows = spark.createDataFrame([(t, page) for t in targets] + [("e", "http://a.org")], "target string, page string")
+    got = [r.r for r in rows.select(resolved(rows.target, rows.page).alias("r")).collect()]
+    assert got == [*targets.values(), "http://a.org/e"]
+
+
 def test_plain_address(spark):
     urls = ["HTTP://A.com/P?utm_a=1&b=2&utm_c#f", "https://a.com/P?utm_a=1", "nothing", None]
     rows = spark.createDataFrame([(u,) for u in urls], "url string")

@@ -33,6 +33,8 @@ _CONTEXT = {
 }
 # What a confirmed pattern alone is worth, and what a context word adds.
 _SCORE = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8, "ssn": 0.3}
+# Letters of account numbers count as 10 to 35.
+_VALUES = str.maketrans({c: str(int(c, 36)) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 _NEAR, _BONUS, _LEAST = 40, 0.2, 0.5
 
 
@@ -48,8 +50,7 @@ def luhn(digits: str) -> bool:
 
 def mod97(account: str) -> bool:
     """Whether an international account number has remainder 1, its first four characters last."""
-    moved = account[4:] + account[:4]
-    return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    return int((account[4:] + account[:4]).translate(_VALUES)) % 97 == 1
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -64,12 +65,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for found in _IBAN.finditer(text):
+    at = 0
+    while found := _IBAN.search(text, at):
         start, end = found.span()
+        # What follows may be a number too, so the search goes on from the next group or the number's end.
+        at = text.find(" ", start, end) + 1 or end
         # The number may be followed by words in capitals: the longest valid beginning counts.
         while end - start >= 15:
             if mod97(text[start:end].replace(" ", "")):
                 yield start, end
+                at = end
                 break
             end = text.rfind(" ", start, end)
 

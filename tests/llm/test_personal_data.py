@@ -48,6 +48,10 @@ def test_checksums():
 def test_confirmed_account_numbers_and_context():
     spans = find_spans("Pay to IBAN GB82 WEST 1234 5698 7654 32 NOW or GB82 WEST 1234 5698 7654 31")
     assert [s[:3] for s in spans] == [("iban", 12, 39)]
+    # Example numbers, not real accounts; the third has a wrong check digit.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 31", "DE89370400440532013000"]
+    text = " ".join(numbers + numbers[:1])
+    assert [text[s:e] for kind, s, e, _ in find_spans(text) if kind == "iban"] == [numbers[n] for n in (0, 1, 3, 0)]
     assert find_spans("code 123-45-6789") == []
     assert find_spans("my social security number is 123-45-6789") == [("ssn", 29, 40, 0.5)]
     near, alone = find_spans("call +1 (017) 555-7713"), find_spans("see +1 (017) 555-7713")

@@ -18,8 +18,10 @@ from kvforge.llm.near_copies import near_groups
 from kvforge.llm.packing import pack, token_pieces
 from kvforge.llm.personal_data import personal_spans
 from kvforge.llm.quality import fit_quality, quality_score, text_statistics
+from kvforge.llm.ranked_search import search
 from kvforge.llm.repeated_text import repeated_text
 from kvforge.llm.token_counts import token_count
+from kvforge.llm.toxicity import fit_toxicity, toxicity
 from kvforge.llm.url_rules import judge_pages
 from kvforge.llm.warc import mark_revisits, read_archives, write_archives
 from kvforge.session import checkpoint_root, scratch_dir
@@ -33,8 +35,9 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-# Least score of a text that counts as good, and most tokens of one that needs no cutting.
+# Least scores of a text that counts as good or as toxic, and most tokens of one that needs no cutting.
 GOOD = 0.3
+TOXIC = 0.3
 TOKEN_LIMIT = 1024
 
 
@@ -162,3 +165,20 @@ def repeated_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document with its offending sentences, learnt from three quarters of
+    the labels."""
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, table(spark, tables_dir, "labels").where(~out))
+    found = docs.select("doc_id", out.alias("held_out"), toxicity(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.sentences"
+    )
+
+
+def ranked_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each item of the benchmark best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), most=50)

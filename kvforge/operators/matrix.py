@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kvforge.functions.numbers import positive_zero
 from kvforge.operators.skew import DEFAULT_TARGET, split_join
+from kvforge.session import checkpoint_root
 
 
 def key_by_column(m: DataFrame, tag: int = 0) -> DataFrame:
@@ -58,21 +59,25 @@ def partial_products(
     n: DataFrame,
     skew: bool = True,
     target: int = DEFAULT_TARGET,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """``(i, j, v = x * y)`` for every pair of entries m(i, k, x), n(k, j, y).
 
     With ``skew`` the join indices whose pair count exceeds ``target`` are split over a
-    grid of tasks (see ``kvforge.operators.skew``).
+    grid of tasks (see ``kvforge.operators.skew``). They are counted first: in ``keys (k, is_left)``,
+    the column indices of m and the row indices of n, or else in m and n themselves.
     """
     left = m.select("i", F.col("j").alias("k"), F.col("v").alias("x"))
     right = n.select(F.col("i").alias("k"), "j", F.col("v").alias("y"))
-    joined = split_join(left, right, "k", skew=skew, target=target)
+    joined = split_join(left, right, "k", skew=skew, target=target, keys=keys)
     return joined.select("i", "j", (F.col("x") * F.col("y")).alias("v"))
 
 
-def multiply(m: DataFrame, n: DataFrame, skew: bool = True, target: int = DEFAULT_TARGET) -> DataFrame:
-    """The sparse product ``m x n`` as ``(i, j, v)``."""
-    return sum_by_cell(partial_products(m, n, skew=skew, target=target))
+def multiply(
+    m: DataFrame, n: DataFrame, skew: bool = True, target: int = DEFAULT_TARGET, keys: DataFrame | None = None
+) -> DataFrame:
+    """The sparse product ``m x n`` as ``(i, j, v)``; see :func:`partial_products`."""
+    return sum_by_cell(partial_products(m, n, skew=skew, target=target, keys=keys))
 
 
 def multiply_vector(m: DataFrame, vec: DataFrame, skew: bool = True) -> DataFrame:
@@ -84,11 +89,12 @@ def multiply_vector(m: DataFrame, vec: DataFrame, skew: bool = True) -> DataFram
 def multiply_chain(factors: Sequence[DataFrame], skew: bool = True) -> DataFrame:
     """The product of several matrices, left to right; the cells do not depend on the order.
 
-    With ``skew`` every product saves its inputs, so a lost executor does not replay earlier steps.
+    Every product but the last is saved, so a lost executor does not replay earlier steps.
     """
+    checkpoint_root(factors[0].sparkSession)
     result = factors[0]
-    for factor in factors[1:]:
-        result = multiply(result, factor, skew=skew)
+    for n, factor in enumerate(factors[1:]):
+        result = multiply(result.checkpoint() if n else result, factor, skew=skew)
     return result
 
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvforge.session import broadcast_if_small, checkpoint_root
+from kvforge.session import checkpoint_root
 
 LEFT_BLOCK = "_ls"
 RIGHT_BLOCK = "_rs"
@@ -35,37 +35,46 @@ BROADCAST_KEYS = 10_000
 DEFAULT_MAX_ROWS = 1 << 20
 
 
+def side_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``(key, is_left)``: the key of every row of either side."""
+    return left.select(key, F.lit(True).alias("is_left")).unionByName(right.select(key, F.lit(False).alias("is_left")))
+
+
+def key_fan(keys: DataFrame, key: str) -> DataFrame:
+    """``(key, _ln, _rn)``: rows of either side per key, counted in one partial aggregate."""
+    return keys.groupBy(key).agg(F.count_if("is_left").alias("_ln"), F.count_if(~F.col("is_left")).alias("_rn"))
+
+
 def hot_key_grid(
-    left: DataFrame,
-    right: DataFrame,
+    keys: DataFrame,
     key: str,
     target: int = DEFAULT_TARGET,
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame | None:
-    """Hot keys with their grid shape ``(key, _ls_n, _rs_n)``, or None when no key is hot.
+    """Hot keys with their grid shape ``(key, _ls_n, _rs_n)``, or None when none of ``keys (key,
+    is_left)`` is hot.
 
     A key is hot when its pair count exceeds ``target`` or one side holds more than
     ``max_rows`` rows.
     """
-    checkpoint_root(left.sparkSession)
-    sides = left.select(key, F.lit(1).alias("_l")).unionByName(right.select(key, F.lit(0).alias("_l")))
-    fan = (
-        sides.groupBy(key)
-        .agg(F.sum("_l").alias("_ln"), F.sum(1 - F.col("_l")).alias("_rn"))
-        .withColumn("_p", F.col("_ln") * F.col("_rn"))
-    )
-    heavy = (F.col("_p") > target) | (F.col("_ln") > max_rows) | (F.col("_rn") > max_rows)
+    pairs = F.col("_ln") * F.col("_rn")
+    heavy = (pairs > target) | (F.col("_ln") > max_rows) | (F.col("_rn") > max_rows)
     # Blocks of about ``target`` pairs, as square as the sides allow, with ``max_rows`` rows at most.
-    blocks = F.greatest(F.ceil(F.col("_p") / target), F.lit(1))
+    blocks = F.greatest(F.ceil(pairs / target), F.lit(1))
     rows = F.round(F.sqrt(blocks * F.col("_ln") / F.greatest("_rn", F.lit(1)))).cast("bigint")
     rows = F.greatest(F.least(rows, F.col("_ln")), F.lit(1))
     columns = F.greatest(F.least(F.ceil(blocks / rows), F.col("_rn")), F.lit(1))
-    hot = fan.where(heavy).select(
+    hot = key_fan(keys, key).where(heavy).select(
         key,
         F.greatest(rows, F.ceil(F.col("_ln") / max_rows)).cast("int").alias("_ls_n"),
         F.greatest(columns, F.ceil(F.col("_rn") / max_rows)).cast("int").alias("_rs_n"),
-    ).checkpoint()
-    return None if hot.isEmpty() else broadcast_if_small(hot, BROADCAST_KEYS)
+    )
+    # As an Arrow table, since collecting a limit runs the job again for every few partitions.
+    found = hot.limit(BROADCAST_KEYS + 1).toArrow()
+    if len(found) <= BROADCAST_KEYS:
+        return F.broadcast(keys.sparkSession.createDataFrame(found)) if len(found) else None
+    checkpoint_root(keys.sparkSession)
+    return hot.checkpoint()
 
 
 def _place(df: DataFrame, key: str, grid: DataFrame | None, own: str, own_n: str, copies: str, copies_n: str) -> DataFrame:
@@ -87,14 +96,15 @@ def grid_join_sides(
     right: DataFrame,
     key: str,
     target: int = DEFAULT_TARGET,
+    keys: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with block columns added, and the columns to join on.
 
-    Both are saved first, so that counting their keys doesn't compute them a second time.
+    Their keys are counted first, which reads both sides once more. ``keys`` may give them, as
+    :func:`side_keys` does, from a cheaper source, such as a scan that reads nothing else. Save a side
+    beforehand if it takes more than a scan.
     """
-    checkpoint_root(left.sparkSession)
-    left, right = left.checkpoint(), right.checkpoint()
-    grid = hot_key_grid(left, right, key, target)
+    grid = hot_key_grid(side_keys(left, right, key) if keys is None else keys, key, target)
     lhs = _place(left, key, grid, LEFT_BLOCK, "_ls_n", RIGHT_BLOCK, "_rs_n")
     rhs = _place(right, key, grid, RIGHT_BLOCK, "_rs_n", LEFT_BLOCK, "_ls_n")
     return lhs, rhs, [key, LEFT_BLOCK, RIGHT_BLOCK]
@@ -107,11 +117,12 @@ def split_join(
     skew: bool = True,
     target: int = DEFAULT_TARGET,
     keep: Sequence[str] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` with hot keys split over a grid (when ``skew``)."""
     if not skew:
         joined = left.join(right, key)
     else:
-        lhs, rhs, on = grid_join_sides(left, right, key, target)
+        lhs, rhs, on = grid_join_sides(left, right, key, target, keys)
         joined = lhs.join(rhs, on).drop(LEFT_BLOCK, RIGHT_BLOCK)
     return joined.select(*keep) if keep else joined

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kvforge.operators.skew import DEFAULT_TARGET, LEFT_BLOCK, RIGHT_BLOCK, grid_join_sides
+from kvforge.operators.skew import DEFAULT_TARGET, LEFT_BLOCK, RIGHT_BLOCK, grid_join_sides, key_fan, side_keys
 
 # Records that a Python function's results are sent back in.
 _RECORDS = 10_000
@@ -184,8 +184,8 @@ def flat_reduce_groups(
     (without the tag column, with the key column); rows of other tags are ignored. One call
     receives the rows of several whole keys, or one block of a large key, and must emit
     each key's records from that key's rows, as a pairwise reduce such as a per-key product
-    does. Keys are hashed into buckets of about ``rows_per_call`` rows, so the number of
-    Python calls follows the data size, not the number of keys. With ``split`` a large key
+    does. Keys are hashed into buckets of about ``rows_per_call`` rows and ``target`` pairs at most,
+    so the number of Python calls follows the data size, not the number of keys. With ``split`` a large key
     is handed over in blocks, each pairing a slice of its left rows with a slice of its
     right rows, and every left/right pair lands in exactly one block; ``target`` is the
     number of pairs above which a key is split.
@@ -199,8 +199,10 @@ def flat_reduce_groups(
         lhs = left.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
         rhs = right.withColumn(LEFT_BLOCK, F.lit(0)).withColumn(RIGHT_BLOCK, F.lit(0))
     spark = tagged.sparkSession
-    rows = tagged.where(F.col(tag).isin(left_tag, right_tag)).count()
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_call))
+    # In doubles: a pair count may pass 64 bits.
+    both = F.sum(F.col("_ln").cast("double") * F.col("_rn"))
+    rows, pairs = key_fan(side_keys(left, right, key), key).agg(F.coalesce(F.sum(F.col("_ln") + F.col("_rn")), F.lit(0)), F.coalesce(both, F.lit(0.0))).first()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_call), int(pairs // target))
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
     lhs = lhs.withColumn("_bucket", bucket)
     rhs = rhs.withColumn("_bucket", bucket)

@@ -64,7 +64,8 @@ def filter_by_tag_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partial_products_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mx.partial_products(_m(spark, tables_dir, "a"), _m(spark, tables_dir, "b"))
+    keys = tables.product_keys(spark, tables_dir, "a", "b")
+    return mx.partial_products(_m(spark, tables_dir, "a"), _m(spark, tables_dir, "b"), keys=keys)
 
 
 def sum_by_cell_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def sum_by_cell_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_multiply_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mx.multiply(_m(spark, tables_dir, "a"), _m(spark, tables_dir, "b"))
+    keys = tables.product_keys(spark, tables_dir, "a", "b")
+    return mx.multiply(_m(spark, tables_dir, "a"), _m(spark, tables_dir, "b"), keys=keys)
 
 
 def staged_matrix_multiply_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def gram_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_square_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _m(spark, tables_dir, "g")
-    return mx.multiply(g, g)
+    return mx.multiply(g, g, keys=tables.product_keys(spark, tables_dir, "g", "g"))
 
 
 def matrix_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +287,7 @@ SORTED_CELL_TEXT_SQL = ENTRIES_SQL + (
 # Malformed lines of every matrix with the first failing check: too few fields, then a row
 # or column that is not a signed 64-bit integer, then a value that is not a number.
 MALFORMED_LINES_SQL = r"""
-WITH f AS (SELECT matrix, path, line, string_split(line, ',') AS p FROM coo_lines),
+WITH f AS (SELECT matrix, path, line, string_split(rtrim(line, ','), ',') AS p FROM coo_lines),
 t AS (
   SELECT matrix, path, line, len(p) AS nf,
          regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a,

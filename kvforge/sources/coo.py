@@ -2,7 +2,8 @@
 
 Indices are signed 64-bit labels, not dense positions, and no dimensions are stored.
 Parsing is strict: a line with fewer than three fields, or a field that is not a number
-of the right kind, is malformed. Fields after the third are ignored.
+of the right kind, is malformed. Commas at the end of a line end no field, so ``1,2,`` has two;
+fields after the third are ignored.
 
 A failing cast alone would not reject a file, because Spark skips expressions whose
 result is never used. The check is therefore a filter that raises, so every line is
@@ -27,7 +28,7 @@ REASONS = ("fields", "row", "column", "value")
 
 
 def _parsed(lines: DataFrame, line: str, keep: Sequence[str]) -> DataFrame:
-    fields = F.split(F.col(line), ",", -1)
+    fields = F.split(F.rtrim(F.col(line), F.lit(",")), ",", -1)
     return lines.select(
         *[F.col(c) for c in keep],
         F.col(line),
@@ -71,6 +72,14 @@ def coo_entries(
     return _guarded(classify_lines(lines, line, keep), line, keep, f"malformed {source} line")
 
 
+def coo_index(field: int, line: str = "line") -> Column:
+    """The index in one field (0 for rows, 1 for columns) of a line, which isn't checked.
+
+    For counting only: a malformed index is null, and the job that reads the entries reports it.
+    """
+    return strip_low(F.get(F.split(F.col(line), ",", field + 2), field)).try_cast("bigint")
+
+
 def _guarded(checked: DataFrame, line: str, keep: Sequence[str], message: str) -> DataFrame:
     failure = F.raise_error(F.concat(F.lit(f"{message} ("), F.col("reason"), F.lit("): "), F.col(line)))
     ok = F.col("reason").isNull()

@@ -54,7 +54,7 @@ DOUBLE = re.compile(r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+
 
 def reason(line: str):
     """The first failing check of a matrix line, by the file rules, or None."""
-    fields = line.split(",")
+    fields = line.rstrip(",").split(",")
     if len(fields) < 3:
         return "fields"
     for name, text in (("row", fields[0]), ("column", fields[1])):

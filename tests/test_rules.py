@@ -79,6 +79,11 @@ def test_double_text(spark):
         ("0,0,-Infinity", None, (0, 0, float("-inf"))),
         ("0,0,2.50,", None, (0, 0, 2.5)),
         ("0,0", "fields", None),
+        ("1,2,", "fields", None),
+        ("1,,", "fields", None),
+        (",,,", "fields", None),
+        ("1,2, ", "value", None),
+        ("1,,5", "column", None),
         ("", "fields", None),
         ("   ", "fields", None),
         ("0;0;1.0", "fields", None),

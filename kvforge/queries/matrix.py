@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from kvforge import tables
 from kvforge.operators import matrix as mx
 from kvforge.operators.factorize import factorize
+from kvforge.operators.graphs import triangle_counts
 from kvforge.operators.iterative import cheapest_paths, power_iteration
 from kvforge.operators.ordering import number_rows
+from kvforge.operators.regression import ridge_regression
+from kvforge.operators.similar import similar_rows
 from kvforge.operators.user import flat_reduce_groups, reduce_groups, reduce_whole_groups
 from kvforge.plans.jobs import multiply_staged
 from kvforge.session import scratch_dir
@@ -192,6 +195,23 @@ def matrix_factorization_query(spark: SparkSession, tables_dir: str) -> DataFram
     return factorize(_m(spark, tables_dir, "a"), rank=8, max_iter=10)
 
 
+def ridge_regression_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of b's columns that predict the values of v from b's rows, with a penalty of 100."""
+    goals = _m(spark, tables_dir, "v").where("j = 0").select("i", F.col("v").alias("t"))
+    return ridge_regression(_m(spark, tables_dir, "b"), goals, penalty=100.0)
+
+
+def triangle_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many neighbours each node of g has, and in how many triangles it lies."""
+    return triangle_counts(_m(spark, tables_dir, "g"))
+
+
+def similar_readers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten readers whose scores are most like each reader's."""
+    found = similar_rows(_m(spark, tables_dir, "r"), most=10)
+    return found.select(F.col("i").alias("reader"), F.col("rank").cast("bigint").alias("rank"), "other", "similarity")
+
+
 def coo_validate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed entries of good lines and a quarantine of bad lines with reasons, written in
     one pass as the two partitions of one table; the quarantine is returned."""
@@ -241,6 +261,36 @@ paths AS (
   WHERE p.links < (SELECT least(count(*), 40) FROM nodes) GROUP BY g.j, p.links)
 SELECT node, min(cost) AS cost FROM paths GROUP BY node
 """
+TRIANGLE_COUNTS_SQL = ENTRIES_SQL + """,
+nodes AS (SELECT i AS node FROM g UNION SELECT j FROM g),
+e AS (SELECT i AS x, j AS y FROM g WHERE i <> j UNION SELECT j, i FROM g WHERE i <> j),
+n AS (SELECT x AS node, count(*) AS neighbours FROM e GROUP BY x),
+t AS (
+  SELECT a.x AS node, count(*) AS triangles
+  FROM e a JOIN e b ON a.x = b.x AND a.y < b.y JOIN e c ON c.x = a.y AND c.y = b.y GROUP BY a.x)
+SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
+FROM nodes LEFT JOIN n USING (node) LEFT JOIN t USING (node)
+"""
+SIMILAR_READERS_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM rating_lines),
+e AS (
+  SELECT CAST(regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS reader,
+         CAST(regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS work,
+         sum(CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)) AS score
+  FROM f GROUP BY ALL),
+d AS (
+  SELECT reader, work, score - avg(score) OVER r AS d FROM e WINDOW r AS (PARTITION BY reader)
+  QUALIFY min(score) OVER r < max(score) OVER r),
+n AS (SELECT reader, sqrt(sum(d * d)) AS n FROM d GROUP BY reader),
+p AS (
+  SELECT x.reader, y.reader AS other, sum(x.d * y.d) AS s FROM d x JOIN d y ON x.work = y.work AND x.reader <> y.reader
+  GROUP BY ALL),
+s AS (
+  SELECT p.reader, other, round(s / a.n / b.n, 9) AS similarity
+  FROM p JOIN n a ON a.reader = p.reader JOIN n b ON b.reader = other)
+SELECT reader, row_number() OVER (PARTITION BY reader ORDER BY similarity DESC, other) AS rank, other, similarity
+FROM s WHERE similarity > 0 QUALIFY rank <= 10
+"""
 FILTER_BY_TAG_SQL = ENTRIES_SQL + "SELECT i AS k, j AS idx, v FROM b"
 PARTIAL_PRODUCTS_SQL = ENTRIES_SQL + "SELECT a.i, b.j, a.v * b.v AS v FROM a JOIN b ON a.j = b.i"
 SUM_BY_CELL_SQL = ENTRIES_SQL + "SELECT i, j, sum(v) + 0.0 AS v FROM g GROUP BY i, j"

@@ -36,6 +36,8 @@ from kvforge.sources.text import lines_of_files
 HARBOR = "/intake/text/harbor"
 BULK = "/intake/text/bulk"
 ORCHARD = "/intake/text/orchard"
+# All characters of Unicode's category Zs: spaces of any width.
+SPACES = "\u0020\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u202f\u205f\u3000"
 # Arrivals before this instant form the initial count table of the incremental merge.
 MERGE_CUTOFF = "2026-03-15 00:00:00"
 # The arrival day recomputed by the partitioned daily count.
@@ -206,6 +208,32 @@ def keyed_map_reduce_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.frame()
 
 
+def lookalike_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that are counted apart though they look the same: a Python map and reduce whose result
+    the job writes as Parquet.
+
+    Composed and decomposed accents, ligatures, and words with invisible characters come together.
+    """
+    spaces = SPACES
+
+    def look(word, n):
+        shown = "".join(c for c in unicodedata.normalize("NFKC", word) if unicodedata.category(c) != "Cf")
+        return shown.strip(spaces), word, n
+
+    def together(form, rows):
+        found = list(rows)
+        if len(found) > 1:
+            yield form, [word for word, _ in found], sum(n for _, n in found)
+
+    job = (
+        KeyedJob(spark)
+        .input(word_count(_files(spark, tables_dir, "content")))
+        .map(look, "key string, word string, n bigint")
+        .reduce(together, "form string, words array<string>, n bigint", order_by=["word"])
+    )
+    return spark.read.parquet(job.write(scratch_dir(spark, "lookalikes"), format="parquet"))
+
+
 def keyed_pipeline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two inputs, each with its own map, one reduce and a key-value text sink.
 

@@ -7,7 +7,7 @@ def duck(tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("folders", "text_files", "coo_lines"):
+    for name in ("folders", "text_files", "coo_lines", "rating_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

@@ -167,3 +167,17 @@ def test_streaming_counts_survive_restart_and_skip_redeliveries(spark, tmp_dir):
     assert results[True] == {"X": 2, "Y": 2}
     compacted = sw.compact_result_table(spark, f"{tmp_dir}/table-True", ["word"], f"{tmp_dir}/compact")
     assert {r.word: r.n for r in spark.read.parquet(compacted).collect()} == {"X": 2, "Y": 2}
+
+
+def test_keyed_job_with_python_functions_and_another_format(spark, tmp_dir):
+    words = spark.createDataFrame([("apple",), ("avocado",), ("bean",), ("",)], "line string")
+    job = (
+        KeyedJob(spark)
+        .input(words)
+        .map(lambda line: (line[:1], len(line)), "key string, size bigint")
+        .reduce(lambda key, rows: [(key, [n for n, in rows])], "key string, sizes array<bigint>", order_by=["size"])
+    )
+    found = spark.read.json(job.write(f"{tmp_dir}/out", format="json")).collect()
+    assert {r.key: r.sizes for r in found} == {"a": [5, 7], "b": [4], "": [0]}
+    with pytest.raises(ValueError, match="no order"):
+        job.write(f"{tmp_dir}/other", format="parquet", ordered=True)

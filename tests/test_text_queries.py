@@ -320,3 +320,18 @@ def test_empty_tables_give_no_rows(spark, small, tmp_dir, query):
     for name in ("text_files", "coo_lines"):
         pq.write_table(pq.read_table(f"{small}/{name}.parquet").slice(0, 0), f"{tmp_dir}/{name}.parquet")
     assert query(spark, tmp_dir).count() == 0
+
+
+def test_lookalike_words(spark, small):
+    files = pq.read_table(os.path.join(small, "text_files.parquet"), columns=["content"]).to_pylist()
+    looks = {}
+    for word, n in brute.word_count(f["content"] for f in files).items():
+        shown = "".join(c for c in unicodedata.normalize("NFKC", word) if unicodedata.category(c) != "Cf")
+        while shown and unicodedata.category(shown[0]) == "Zs":
+            shown = shown[1:]
+        while shown and unicodedata.category(shown[-1]) == "Zs":
+            shown = shown[:-1]
+        looks.setdefault(shown, []).append((word, n))
+    want = {form: ([w for w, _ in sorted(found)], sum(n for _, n in found)) for form, found in looks.items() if len(found) > 1}
+    got = tq.lookalike_words_query(spark, small).collect()
+    assert want and {r.form: (r.words, r.n) for r in got} == want and len(got) == len(want)

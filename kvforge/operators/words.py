@@ -119,11 +119,17 @@ def topic_keywords(files: DataFrame, topic: str = "topic") -> DataFrame:
     all other topics. Files without a topic take no part. Only counts are joined, one row per
     word and topic.
     """
-    checkpoint_root(files.sparkSession)
-    counts = word_count_by(files, topic).checkpoint()
+    return keywords_of_counts(word_count_by(files, topic), topic)
+
+
+def keywords_of_counts(counts: DataFrame, topic: str = "topic") -> DataFrame:
+    """:func:`topic_keywords` from counts ``(topic, word, n)``."""
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     sizes = counts.groupBy(topic).agg(F.sum("n").alias("c"))
     everything = counts.agg(F.sum("n").alias("all"))
-    a, c = F.col("n"), F.col("c")
+    # In doubles, since products of large counts don't fit 64 bits.
+    a, c = F.col("n").cast("double"), F.col("c").cast("double")
     b, d = F.col("_word") - a, F.col("_all") - c
     expected = lambda size: size * (a + b) / (c + d)
     other = F.when(b > 0, b * F.log(b / expected(d))).otherwise(0.0)

@@ -17,6 +17,7 @@ from kvforge import tables
 from kvforge.functions.text import code_points, file_lines, line_tokens
 from kvforge.operators import classify, sketches, words
 from kvforge.operators.ordering import number_rows
+from kvforge.operators.phrases import find_phrases, write_position_index
 from kvforge.operators.tokens import normalize_tokens, tokenize, words_of_files
 from kvforge.operators.user import flat_map_records, flat_map_rows, map_records, map_rows
 from kvforge.plans.jobs import (
@@ -40,6 +41,8 @@ ORCHARD = "/intake/text/orchard"
 SPACES = "\u0020\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u202f\u205f\u3000"
 # Arrivals before this instant form the initial count table of the incremental merge.
 MERGE_CUTOFF = "2026-03-15 00:00:00"
+# Phrases looked up in the index of word positions; the last has an empty word in the middle.
+PHRASES = ["tam,to", "Tam,Tam,Tam", "ka,tam", "tam,,tam"]
 # The arrival day recomputed by the partitioned daily count.
 RERUN_DAY = "2026-03-10"
 
@@ -208,6 +211,12 @@ def keyed_map_reduce_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.frame()
 
 
+def phrase_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place of a few phrases, from an index of all word positions that is written first."""
+    index = write_position_index(_files(spark, tables_dir, "file_id", "content"), scratch_dir(spark, "positions"))
+    return find_phrases(spark, index, PHRASES)
+
+
 def lookalike_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that are counted apart though they look the same: a Python map and reduce whose result
     the job writes as Parquet.

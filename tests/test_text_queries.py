@@ -14,6 +14,7 @@ import pytest
 import brute
 from reference_rows import same_rows
 from kvforge.operators import words
+from kvforge.operators.phrases import find_phrases, write_position_index
 from kvforge.queries import matrix as mq
 from kvforge.queries import text as tq
 
@@ -335,3 +336,34 @@ def test_lookalike_words(spark, small):
     want = {form: ([w for w, _ in sorted(found)], sum(n for _, n in found)) for form, found in looks.items() if len(found) > 1}
     got = tq.lookalike_words_query(spark, small).collect()
     assert want and {r.form: (r.words, r.n) for r in got} == want and len(got) == len(want)
+
+
+def places(files, phrases):
+    for phrase in phrases:
+        for file_id, content in files:
+            for line, text in enumerate(brute.lines(content), 1):
+                found = brute.line_words(text)
+                for at in range(len(found) - len(phrase) + 1):
+                    if found[at : at + len(phrase)] == phrase:
+                        yield ",".join(phrase), file_id, line, at + 1
+
+
+def test_phrases_are_found_wherever_they_stand(spark, small, tmp_dir):
+    files = [(1, "a,b, A ,b,a\r\nB,a\n\na,,a,,a"), (2, "a,b"), (3, None), (4, "x,a,a,a,a"), (5, "b\na")]
+    table = spark.createDataFrame(files, "file_id bigint, content string")
+    index = write_position_index(table, f"{tmp_dir}/index")
+    got = find_phrases(spark, index, ["a,B", " a,b", "a,a,a", "b,a", "a,,a", "", "none", ",,"]).collect()
+    want = places(files, [["A", "B"], ["A"] * 3, ["B", "A"], ["A", "", "A"], [""]])
+    assert sorted(map(tuple, got)) == sorted(want)
+
+    rows = pq.read_table(os.path.join(small, "text_files.parquet"), columns=["file_id", "content"]).to_pylist()
+    want = places([(r["file_id"], r["content"]) for r in rows], [["TAM", "TO"], ["TAM"] * 3, ["KA", "TAM"], ["TAM", "", "TAM"]])
+    assert sorted(map(tuple, tq.phrase_search_query(spark, small).collect())) == sorted(want)
+
+
+def test_keywords_of_very_frequent_words(spark):
+    n = 5 * 10**9
+    rows = [("a", "x", 3 * n), ("a", "y", n), ("b", "x", n), ("b", "y", 3 * n)]
+    got = {(r.topic, r.word): r.score for r in words.keywords_of_counts(spark.createDataFrame(rows, "topic string, word string, n bigint")).collect()}
+    score = 2 * n * (3 * math.log(3 / 2) + math.log(1 / 2))
+    assert got.keys() == {("a", "x"), ("b", "y")} and all(math.isclose(s, score) for s in got.values())

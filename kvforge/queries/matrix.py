@@ -23,11 +23,12 @@ from kvforge.operators.iterative import cheapest_paths, power_iteration
 from kvforge.operators.ordering import number_rows
 from kvforge.operators.regression import ridge_regression
 from kvforge.operators.similar import similar_rows
+from kvforge.operators.svd import truncated_svd
 from kvforge.operators.user import flat_reduce_groups, reduce_groups, reduce_whole_groups
 from kvforge.plans.jobs import multiply_staged
 from kvforge.session import scratch_dir
 from kvforge.sources.coo import coo_entries, read_cells, read_quarantine, write_validated
-from kvforge.sources.sinks import read_text_output, write_cells
+from kvforge.sources.sinks import read_text_output, write_cells, write_coo
 
 WELL_FORMED = ("a", "b", "c", "g", "v")
 # The node of g that most links lead to.
@@ -212,6 +213,15 @@ def similar_readers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("i").alias("reader"), F.col("rank").cast("bigint").alias("rank"), "other", "similarity")
 
 
+def truncated_svd_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest singular values of the scores; both sides' vectors are written as matrices."""
+    found = truncated_svd(_m(spark, tables_dir, "r"), most=10)
+    folder = scratch_dir(spark, "directions")
+    write_coo(found.left, f"{folder}/left")
+    write_coo(found.right, f"{folder}/right")
+    return spark.createDataFrame(list(enumerate(found.values, start=1)), "rank bigint, value double")
+
+
 def coo_validate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed entries of good lines and a quarantine of bad lines with reasons, written in
     one pass as the two partitions of one table; the quarantine is returned."""

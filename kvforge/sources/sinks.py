@@ -42,6 +42,12 @@ def write_lines(
     return path
 
 
+def write_coo(m: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write entries ``(i, j, v)`` as coordinate lines ``i,j,v``, which read back as the same numbers."""
+    fields = [_not_null(F.col("i"), "i").cast("string"), _not_null(F.col("j"), "j").cast("string"), double_text(_not_null(F.col("v"), "v"))]
+    return write_lines(m.select(F.concat_ws(",", *fields).alias("value")), path, mode=mode)
+
+
 def key_value_lines(df: DataFrame, key="key", value="value") -> DataFrame:
     """Lines ``key <tab> value`` with no quoting or escaping; integers print in plain decimal."""
     k = as_column(key).cast("string")

@@ -11,7 +11,10 @@ from reference_rows import same_rows
 from kvforge.operators.graphs import triangle_counts
 from kvforge.operators.regression import ridge_regression
 from kvforge.operators.similar import similar_rows
+from kvforge.operators.svd import truncated_svd
 from kvforge.queries import matrix as mq
+from kvforge.sources.coo import read_coo
+from kvforge.sources.sinks import write_coo
 
 
 def frame(spark, cells, schema="i bigint, j bigint, v double"):
@@ -91,3 +94,34 @@ def test_similar_rows_equal_all_pairs_compared(spark, sample):
 
 def test_similar_readers_equal_reference_sql(spark, small):
     assert same_rows(mq.similar_readers_query(spark, small), mq.SIMILAR_READERS_SQL, small)[0]
+
+
+def dense(cells):
+    rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})
+    found = np.zeros((len(rows), len(columns)))
+    for i, j, v in cells:
+        found[rows.index(i), columns.index(j)] += v
+    return found
+
+
+def test_singular_values_and_vectors(spark, tmp_dir):
+    draw = random.Random(8)
+    # More rows and columns than directions, and a few strong cells.
+    cells = [(n % 70 - 9, draw.randrange(45), draw.randrange(-20, 20) / 4) for n in range(900)] + [(3, 5, 80.0), (4, 6, 60.0)]
+    found = truncated_svd(frame(spark, cells), most=6)
+    whole = dense(cells)
+    assert np.allclose(found.values, np.linalg.svd(whole, compute_uv=False)[:6], rtol=0.005)
+    read = lambda side, name: read_coo(spark, write_coo(side, f"{tmp_dir}/{name}")).collect()
+    left, right = (dense([tuple(r) for r in read(side, name)]) for side, name in ((found.left, "left"), (found.right, "right")))
+    assert left.shape == (70, 6) and right.shape == (45, 6)
+    for side in (left, right):
+        assert np.allclose(side.T @ side, np.eye(6), atol=1e-9)
+    assert np.allclose(np.diag(left.T @ whole @ right), found.values)
+
+
+def test_singular_values_of_small_and_flat_matrices(spark):
+    # Two equal values, a repeated coordinate, and a third row that the others give.
+    found = truncated_svd(frame(spark, [(0, 0, 2.0), (0, 0, 1.0), (1, 1, 3.0), (2, 2, 0.0)]))
+    assert np.allclose(found.values, [3, 3, 0]) and found.left.select("j").distinct().count() == 2
+    assert truncated_svd(frame(spark, [(1, 1, 0.0)])).values == [0.0]
+    assert truncated_svd(frame(spark, [])).values == []

@@ -30,7 +30,7 @@ SAMPLE = 100_000
 # log-likelihood ratio that chance gives one sign in 15,000), and the numbers they are hashed to.
 SIGNS = 1000
 CLEAR = 8.0
-HASHED = 1 << 18
+HASHED = 1 << 20
 BEGINNINGS = (4, 5, 6)
 # Steps of the fit, their first length, and how strongly weights are held near zero.
 STEPS = 30
@@ -40,27 +40,38 @@ HOLD = 0.5
 LONGEST = 50
 # Tasks of a step.
 TASKS = 8
-# Words whose signs a task remembers.
+# Characters of a text whose words are listed at a time, and plain words that a task remembers.
+PIECE = 1 << 20
 REMEMBERED = 500_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def distinct_words(text: str) -> set[str]:
+    """The distinct words of a whole text, lower-cased."""
+    found, at = set(), 0
+    while at < len(text):
+        end = text.find(" ", at + PIECE)
+        end = len(text) if end < 0 else end
+        found.update(_WORD.findall(text, at, end))
+        at = end
+    return {word.lower() for word in found}
+
+
 def sentences(text: str) -> Iterator[tuple[int, int, set[str]]]:
     """Start, end and distinct lower-cased words of every sentence of a whole text."""
     for found in _SENTENCE.finditer(text):
         start, end = found.span()
-        while start < end:
-            words, at = set(), end
-            for n, word in enumerate(_WORD.finditer(text, start, end)):
-                if n == LONGEST:
-                    at = word.start()
-                    break
-                words.add(word.group().lower())
-            if words:
-                yield start, at, words
-            start = at
+        words = _WORD.findall(text, start, end)
+        if len(words) > LONGEST:
+            begins = [word.start() for word in _WORD.finditer(text, start, end)]
+            for n in range(LONGEST, len(words), LONGEST):
+                yield start, begins[n], set(map(str.lower, words[n - LONGEST : n]))
+                start = begins[n]
+            words = words[(len(words) - 1) // LONGEST * LONGEST :]
+        if words:
+            yield start, end, set(map(str.lower, words))
 
 
 def signs(word: str) -> set[int]:
@@ -77,20 +88,21 @@ class ToxicityModel:
     telling: dict[int, int]
     weights: np.ndarray
     base: float
-    _known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    # Words without a telling sign that were met lately.
+    _plain: set[str] = field(default_factory=set, repr=False)
 
     def told(self, text: str) -> Iterator[tuple[int, int, list[int]]]:
         """Start, end and telling signs of every sentence that has some, one for each distinct word."""
-        known = self._known
+        plain = self._plain
         for start, end, words in sentences(text):
             found = []
-            for word in words:
-                own = known.get(word)
-                if own is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    own = known[word] = tuple(self.telling[s] for s in signs(word) if s in self.telling)
+            for word in words - plain:
+                own = [self.telling[sign] for sign in signs(word) if sign in self.telling]
                 found += own
+                if not own:
+                    if len(plain) >= REMEMBERED:
+                        plain.clear()
+                    plain.add(word)
             if found:
                 yield start, end, found
 
@@ -109,8 +121,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, HASHED + 1), np.int64)
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            words = set().union(*(words for _, _, words in sentences(text.as_py() or "")))
-            counts[toxic, list({s for word in words for s in signs(word)}) + [HASHED]] += 1
+            found = {s for word in distinct_words(text.as_py() or "") for s in signs(word)}
+            counts[toxic, [*found, HASHED]] += 1
     at = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_pydict({"sign": at, "clean": counts[0, at], "toxic": counts[1, at]})
 

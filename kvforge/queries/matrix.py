@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kvforge import tables
 from kvforge.operators import matrix as mx
 from kvforge.operators.factorize import factorize
-from kvforge.operators.graphs import triangle_counts
+from kvforge.operators.graphs import link_groups, triangle_counts
 from kvforge.operators.iterative import cheapest_paths, power_iteration
 from kvforge.operators.ordering import number_rows
 from kvforge.operators.regression import ridge_regression
@@ -207,6 +207,11 @@ def triangle_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangle_counts(_m(spark, tables_dir, "g"))
 
 
+def link_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of g's nodes that can all reach one another."""
+    return link_groups(_m(spark, tables_dir, "g"))
+
+
 def similar_readers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten readers whose scores are most like each reader's."""
     found = similar_rows(_m(spark, tables_dir, "r"), most=10)
@@ -281,6 +286,14 @@ t AS (
 SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
 FROM nodes LEFT JOIN n USING (node) LEFT JOIN t USING (node)
 """
+LINK_GROUPS_SQL = ENTRIES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """,
+links AS (SELECT DISTINCT j AS source, i AS node FROM g),
+reached AS (
+  SELECT node AS a, node AS b FROM (SELECT i AS node FROM g UNION SELECT j FROM g)
+  UNION
+  SELECT r.a, l.node FROM reached r JOIN links l ON l.source = r.b)
+SELECT x.a AS node, min(x.b) AS "group" FROM reached x JOIN reached y ON x.a = y.b AND x.b = y.a GROUP BY x.a
+"""
 SIMILAR_READERS_SQL = r"""
 WITH f AS (SELECT string_split(line, ',') AS f FROM rating_lines),
 e AS (

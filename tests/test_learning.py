@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from reference_rows import same_rows
 
-from kvforge.operators.graphs import triangle_counts
+from kvforge.operators.graphs import link_groups, triangle_counts
 from kvforge.operators.regression import ridge_regression
 from kvforge.operators.similar import similar_rows
 from kvforge.operators.svd import truncated_svd
@@ -61,6 +61,25 @@ def test_triangles_equal_all_triples(spark, small):
     assert same_rows(mq.triangle_counts_query(spark, small), mq.TRIANGLE_COUNTS_SQL, small)[0]
 
 
+def test_link_groups_equal_all_round_trips(spark, small):
+    draw = random.Random(3)
+    # Sparse random links, two rings joined one way, a chain, and a node linked with itself only.
+    links = [(draw.randrange(30), draw.randrange(30)) for _ in range(36)]
+    links += [(100, 101), (101, 102), (102, 100), (102, 110), (110, 111), (111, 110), (-5, 110), (-5, -6), (-6, -7), (99, 99)]
+    reach = {n: {n} for link in links for n in link}
+    for _ in reach:
+        for source, node in links:
+            for those in reach.values():
+                if source in those:
+                    those.add(node)
+    want = {n: min(m for m in those if n in reach[m]) for n, those in reach.items()}
+    assert len(set(want.values())) < len(want) - 5
+    got = link_groups(frame(spark, [(node, source, 1.0) for source, node in links + links[:3]])).collect()
+    assert {r.node: r.group for r in got} == want and len(got) == len(want)
+    assert link_groups(frame(spark, [])).collect() == []
+    assert same_rows(mq.link_groups_query(spark, small), mq.LINK_GROUPS_SQL, small)[0]
+
+
 def most_similar(cells, most):
     """Every pair of rows compared in numpy."""
     rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})

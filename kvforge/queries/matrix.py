@@ -28,6 +28,7 @@ from kvforge.operators.user import flat_reduce_groups, reduce_groups, reduce_who
 from kvforge.plans.jobs import multiply_staged
 from kvforge.session import scratch_dir
 from kvforge.sources.coo import coo_entries, read_cells, read_quarantine, write_validated
+from kvforge.sources.coo_format import register_coo_format
 from kvforge.sources.sinks import read_text_output, write_cells, write_coo
 
 WELL_FORMED = ("a", "b", "c", "g", "v")
@@ -227,6 +228,14 @@ def truncated_svd_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(list(enumerate(found.values, start=1)), "rank bigint, value double")
 
 
+def coo_text_format_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product a times b, saved and loaded as a matrix by the format's name."""
+    register_coo_format(spark)
+    folder = scratch_dir(spark, "product")
+    matrix_multiply_query(spark, tables_dir).write.format("coo").mode("append").save(folder)
+    return spark.read.format("coo").load(folder)
+
+
 def coo_validate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed entries of good lines and a quarantine of bad lines with reasons, written in
     one pass as the two partitions of one table; the quarantine is returned."""

@@ -21,6 +21,7 @@ from kvforge.operators.factorize import factorize
 from kvforge.operators.graphs import link_groups, triangle_counts
 from kvforge.operators.iterative import cheapest_paths, power_iteration
 from kvforge.operators.ordering import number_rows
+from kvforge.operators.recommend import recommend_columns
 from kvforge.operators.regression import ridge_regression
 from kvforge.operators.similar import similar_rows
 from kvforge.operators.svd import truncated_svd
@@ -219,6 +220,12 @@ def similar_readers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("i").alias("reader"), F.col("rank").cast("bigint").alias("rank"), "other", "similarity")
 
 
+def recommended_works_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten works for each reader that they haven't scored, by the taste of readers like them."""
+    found = recommend_columns(_m(spark, tables_dir, "r"), most=10)
+    return found.select(F.col("i").alias("reader"), F.col("rank").cast("bigint").alias("rank"), F.col("j").alias("work"), "value")
+
+
 def truncated_svd_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest singular values of the scores; both sides' vectors are written as matrices."""
     found = truncated_svd(_m(spark, tables_dir, "r"), most=10)
@@ -323,6 +330,19 @@ s AS (
 SELECT reader, row_number() OVER (PARTITION BY reader ORDER BY similarity DESC, other) AS rank, other, similarity
 FROM s WHERE similarity > 0 QUALIFY rank <= 10
 """
+RECOMMENDED_WORKS_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM rating_lines),
+e AS (
+  SELECT CAST(regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS reader,
+         CAST(regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS work,
+         sum(CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)) AS score
+  FROM f GROUP BY ALL),
+d AS (SELECT reader, work, score - avg(score) OVER (PARTITION BY reader) AS d FROM e),
+l AS (SELECT x.work, y.work AS other, sum(x.d * y.d) AS l FROM d x JOIN d y USING (reader) GROUP BY ALL),
+v AS (SELECT reader, other AS work, round(sum(d * l), 6) AS value FROM d JOIN l USING (work) GROUP BY ALL)
+SELECT reader, row_number() OVER (PARTITION BY reader ORDER BY value DESC, work) AS rank, work, value
+FROM v ANTI JOIN e USING (reader, work) WHERE value > 0 QUALIFY rank <= 10
+"""
 FILTER_BY_TAG_SQL = ENTRIES_SQL + "SELECT i AS k, j AS idx, v FROM b"
 PARTIAL_PRODUCTS_SQL = ENTRIES_SQL + "SELECT a.i, b.j, a.v * b.v AS v FROM a JOIN b ON a.j = b.i"
 SUM_BY_CELL_SQL = ENTRIES_SQL + "SELECT i, j, sum(v) + 0.0 AS v FROM g GROUP BY i, j"

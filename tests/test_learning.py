@@ -9,6 +9,7 @@ import pytest
 from reference_rows import same_rows
 
 from kvforge.operators.graphs import link_groups, triangle_counts
+from kvforge.operators.recommend import recommend_columns
 from kvforge.operators.regression import ridge_regression
 from kvforge.operators.similar import similar_rows
 from kvforge.operators.svd import truncated_svd
@@ -115,6 +116,28 @@ def test_similar_readers_equal_reference_sql(spark, small):
     assert same_rows(mq.similar_readers_query(spark, small), mq.SIMILAR_READERS_SQL, small)[0]
 
 
+def test_recommendations_equal_dense_products(spark, small):
+    draw = random.Random(6)
+    cells = [(i, draw.randrange(12), draw.randrange(1, 40) / 4) for i in range(30) for _ in range(5)]
+    # A row with equal values, and one with all columns: neither gets any.
+    cells += [(50, j, 3.0) for j in range(4)] + [(51, j, j / 4) for j in range(12)]
+    rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})
+    whole, held = np.zeros((len(rows), len(columns))), np.zeros((len(rows), len(columns)), bool)
+    for i, j, v in cells:
+        whole[rows.index(i), columns.index(j)] += v
+        held[rows.index(i), columns.index(j)] = True
+    moved = np.where(held, whole - (whole.sum(1) / held.sum(1))[:, None], 0)
+    values = np.round(moved @ moved.T @ moved, 6)
+    want = []
+    for a, i in enumerate(rows):
+        best = sorted((-values[a, b], j) for b, j in enumerate(columns) if not held[a, b] and values[a, b] > 0)[:3]
+        want += [(i, rank, j, -value) for rank, (value, j) in enumerate(best, 1)]
+    got = sorted(tuple(r) for r in recommend_columns(frame(spark, cells), most=3).collect())
+    assert [r[:3] for r in got] == [r[:3] for r in want] and not {50, 51} & {r[0] for r in got}
+    assert np.allclose([r[3] for r in got], [r[3] for r in want], atol=2e-6)
+    assert same_rows(mq.recommended_works_query(spark, small), mq.RECOMMENDED_WORKS_SQL, small)[0]
+
+
 def dense(cells):
     rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})
     found = np.zeros((len(rows), len(columns)))

@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour and are ignored; an empty table gives an empty result.
 
     Every round first hangs each node's larger neighbours, then its smaller ones, on the
-    smallest node near it. Both steps are grouped minima and joins, so a node with very many
-    links is pre-aggregated and never gathered. Rounds grow with the logarithm of the longest
+    smallest node near it. Both steps are grouped minima and joins. The minima are saved before they
+    are joined, because Spark splits a node with very many links over tasks only then. Rounds grow with the logarithm of the longest
     path; each is checkpointed, so a lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         ways = stars.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(
             stars.select(F.col("root").alias("u"), F.col("node").alias("v"))
         )
-        nearest = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        hung = ways.where("v > u").join(nearest, "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct()
-        lowest = hung.groupBy("node").agg(F.min("root").alias("m"))
+        nearest = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+        hung = ways.where("v > u").join(nearest, "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct().checkpoint()
+        lowest = hung.groupBy("node").agg(F.min("root").alias("m")).checkpoint()
         moved = hung.join(lowest, "node").where("root > m").select(F.col("root").alias("node"), F.col("m").alias("root"))
         stars = moved.unionByName(lowest.withColumnRenamed("m", "root")).distinct().checkpoint()
         before, now = now, _digest(stars)

@@ -220,8 +220,9 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> Dat
     groups = connected_components(near_links(prints.select("fingerprint"), max_distance))
     rooted = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("root")
-    )
-    named = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    ).checkpoint()
+    # Saved, so that Spark can split the rows of a very large group in the join.
+    named = rooted.groupBy("root").agg(F.min("smallest").alias("component_id")).checkpoint()
     return rows.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )

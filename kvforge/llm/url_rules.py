@@ -125,12 +125,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
         groups.join(judged, groups["node"] == judged["url"])
         .groupBy("component")
         .agg(F.min("action").alias("shared"))
+        .checkpoint()
     )
     inherited = groups.join(shared, "component").select(F.col("node").alias("url"), "shared")
+    # One saved row per address, so that Spark can split the pages of a very frequent one in the join.
+    decided = judged.join(inherited, "url", "full").checkpoint()
     return (
         pages.select("page_id", "url")
-        .join(judged, "url", "left")
-        .join(inherited, "url", "left")
+        .join(decided, "url", "left")
         .select(
             "page_id",
             host_of(F.col("url")).alias("host"),

@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvforge.session import checkpoint_root
+
 # Payloads shorter than this are stored each time; a reference would take as much room.
 LEAST_SHARED = 100
 RANGE = 32 << 20
@@ -45,17 +47,18 @@ def mark_revisits(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
 
     Of pages with equal payloads of ``least`` bytes or more, ``refers_to`` names the smallest
     ``page_id`` on all others; it is null elsewhere. A null ``html`` is an empty payload. Copies
-    are found by digest, so only ids and digests meet, not the pages.
+    are found by digest, so only ids and digests meet, not the pages. These and the first page of each
+    digest are saved, so that Spark can split the copies of a very frequent page over tasks.
     """
+    checkpoint_root(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"))
-    large = rows.where(F.octet_length("payload") >= least).select("page_id", "payload_digest")
-    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    large = rows.where(F.octet_length("payload") >= least).select("page_id", "payload_digest").distinct().checkpoint()
+    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").checkpoint()
     revisits = (
         large.join(first.drop("n"), "payload_digest")
         .where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
         .select(F.col("page_id").alias("_id"), F.col("payload_digest").alias("_digest"), "refers_to")
-        .distinct()
     )
     same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("payload_digest") == F.col("_digest"))
     return rows.join(revisits, same, "left").drop("_id", "_digest")

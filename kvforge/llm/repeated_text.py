@@ -30,11 +30,15 @@ from pyspark.sql import functions as F
 from kvforge.session import checkpoint_root
 
 LENGTH = 50
-# Bytes of text in a shard, bytes of the corpus whose snippets one task compares, and bytes that
+# Bytes of text in a shard, bytes of the corpus whose snippets are compared at a time, and bytes that
 # are sorted at a time.
 SHARD = 2 << 20
 MEETING = 4 << 20
 PART = 1 << 20
+# Every shard writes to every task, so beyond so many tasks each compares several slices, one after the
+# other, instead. It holds the text of all its slices, hence the most of them.
+TASKS = 256
+SLICES = 16
 # Most different snippets with one hash that meet in one task.
 CROWD = 1 << 14
 # Most strings in a snippet: one bit each tells whether it repeats.
@@ -203,6 +207,12 @@ class Snippets:
         np.minimum.at(earliest, group, doc_ids[docs])
         return Shared(starts[order], strings[order], docs, group, np.flatnonzero(first), earliest, slots[order[first]])
 
+    @staticmethod
+    def slices(slots: np.ndarray, task: int, slices: int) -> np.ndarray:
+        """Where in ``slots`` the slices of a task begin, then where the last one ends."""
+        steps = (np.arange(slices + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(slices)
+        return np.searchsorted(slots, np.uint64(task << 32) + steps)
+
     @staticmethod
     def part(slots: np.ndarray, task: int) -> tuple[int, int]:
         return tuple(np.searchsorted(slots, [np.uint64(task << 32), np.uint64((task + 1) << 32)]).tolist())
@@ -358,8 +368,14 @@ def _shards(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _meetings(total: int, meeting: int, most_tasks: int) -> tuple[int, int]:
+    """The tasks that shards meet in, and the slices of each."""
+    slices = min(total // (meeting * most_tasks) + 1, SLICES)
+    return total // (meeting * slices) + 1, slices
+
+
 def repeated_text(
-    docs: DataFrame, length: int = LENGTH, shard: int = SHARD, meeting: int = MEETING, crowd: int = CROWD
+    docs: DataFrame, length: int = LENGTH, shard: int = SHARD, meeting: int = MEETING, crowd: int = CROWD, most_tasks: int = TASKS
 ) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)``: one row per row of ``docs (doc_id, text)``.
 
@@ -371,7 +387,7 @@ def repeated_text(
     checkpoint_root(docs.sparkSession)
     shards = _shards(docs, shard).checkpoint()
     total = shards.agg(F.sum("bytes")).first()[0] or 0
-    tasks = total // meeting + 1
+    tasks, slices = _meetings(total, meeting, most_tasks)
     no_id = _NONE - 1
 
     def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Snippets]:
@@ -424,28 +440,36 @@ def repeated_text(
         for row in rows_of(batches):
             text, _, ids, found = opened(row)
             shared = found.shared(row["replies"] or [], ids)
-            for task in np.unique(shared.slots >> np.uint64(32)).astype(np.int64).tolist():
-                a, b = Snippets.part(shared.slots, task)
-                those = shared.examples[a:b]
-                sizes = shared.strings[those] + length - 1
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "task": pa.array([task], pa.int64()),
-                        "shard": pa.array([row["shard"]], pa.int64()),
-                        "counts": pa.array([shared.strings[those].astype(np.uint8).tobytes()], pa.binary()),
-                        "docs": pa.array([_planes(shared.earliest[a:b])], pa.binary()),
-                        "text": pa.array([pa.compress(text[_spread(shared.starts[those], sizes)], codec="zstd", asbytes=True)], pa.binary()),
-                    }
-                )
+            met = np.unique(shared.slots >> np.uint64(32)).astype(np.int64).tolist()
+            out = {"task": met, "shard": [row["shard"]] * len(met), "slices": [], "counts": [], "docs": [], "text": []}
+            for task in met:
+                cuts = Snippets.slices(shared.slots, task, slices)
+                those = shared.examples[cuts[0] : cuts[-1]]
+                strings = shared.strings[those]
+                out["slices"].append(np.diff(cuts).astype("<u4").tobytes())
+                out["counts"].append(strings.astype(np.uint8).tobytes())
+                out["docs"].append(_planes(shared.earliest[cuts[0] : cuts[-1]]))
+                out["text"].append(pa.compress(text[_spread(shared.starts[those], strings + length - 1)], codec="zstd", asbytes=True))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(k, pa.int64() if k in ("task", "shard") else pa.binary()) for k in out]))
 
     def match_snippets(table: pa.Table) -> pa.Table:
-        counts = [np.frombuffer(x.as_py(), np.uint8) for x in table["counts"]]
-        docs = np.concatenate([_numbers(x.as_py(), "<i8") for x in table["docs"]])
-        sizes = [int(x.sum()) + len(x) * (length - 1) for x in counts]
-        text = b"".join(pa.decompress(x.as_py(), n, codec="zstd", asbytes=True) for x, n in zip(table["text"], sizes))
-        bits = _compare(np.concatenate(counts), docs, np.frombuffer(text, np.uint8), length)
-        ends = np.cumsum([len(x) for x in counts]).tolist()
-        data = [bits[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        # Each shard's snippets and their text, cut into slices.
+        counts, docs, texts = [], [], []
+        for size, count, doc, text in zip(*(table[name] for name in ("slices", "counts", "docs", "text"))):
+            ends = np.cumsum(np.frombuffer(size.as_py(), "<u4"))[:-1]
+            strings = np.frombuffer(count.as_py(), np.uint8)
+            places = np.concatenate([[0], np.cumsum(strings.astype(np.int64) + length - 1)])
+            data = np.frombuffer(pa.decompress(text.as_py(), int(places[-1]), codec="zstd", asbytes=True), np.uint8)
+            counts.append(np.split(strings, ends))
+            docs.append(np.split(_numbers(doc.as_py(), "<i8"), ends))
+            texts.append(np.split(data, places[ends]))
+        told = [[] for _ in counts]
+        for count, doc, text in zip(zip(*counts), zip(*docs), zip(*texts)):
+            if any(len(c) for c in count):
+                bits = _compare(np.concatenate(count), np.concatenate(doc), np.concatenate(text), length)
+                for answer, own in zip(told, np.split(bits, np.cumsum([len(c) for c in count])[:-1])):
+                    answer.append(own.tobytes())
+        data = [b"".join(answer) for answer in told]
         return pa.table({"shard": table["shard"], "task": table["task"], "kind": pa.array([1] * len(data), pa.int32()), "data": pa.array(data, pa.binary())})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -488,7 +512,7 @@ def repeated_text(
     reply = "shard bigint, task bigint, kind int, data binary"
     hashes = shards.mapInArrow(tell_hashes, "task bigint, shard bigint, data binary, several binary")
     first = hashes.groupBy("task").applyInArrow(match_hashes, reply).checkpoint()
-    snippets = answered(first).mapInArrow(tell_snippets, "task bigint, shard bigint, counts binary, docs binary, text binary")
+    snippets = answered(first).mapInArrow(tell_snippets, "task bigint, shard bigint, slices binary, counts binary, docs binary, text binary")
     # Not saved: within one plan, both uses of the shards read the same shuffle.
     second = snippets.groupBy("task").applyInArrow(match_snippets, reply)
     return answered(first.unionByName(second)).mapInArrow(

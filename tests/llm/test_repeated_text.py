@@ -44,6 +44,16 @@ def test_removed_bytes_match_brute_force(documents, prose, length, shard, meetin
     assert sorted(got) == sorted(expected(rows, length))
 
 
+def test_large_corpora_meet_in_few_tasks_of_several_slices(documents, prose):
+    tasks, slices = zip(*(module._meetings(gb << 30, module.MEETING, module.TASKS) for gb in (1, 3, 10, 15)))
+    assert max(tasks) <= module.TASKS and slices == (2, 4, 11, 16)
+    rows = [(n, f"{prose(n, 40)} {prose(n // 3 * 7, 20)}") for n in range(90)]
+    for crowd in (1 << 14, 2):
+        got = repeated_text(documents(rows), 50, shard=500, meeting=1_000, crowd=crowd, most_tasks=3).collect()
+        assert sorted((r.doc_id, r.n_bytes, sum(e - s for s, e in r.removed), bytes(r.kept)) for r in got) == sorted(expected(rows, 50))
+    assert sum(len(r.removed) for r in got) >= 60
+
+
 def test_the_ends_of_a_common_passage_are_dealt_to_many_tasks(documents, prose, monkeypatch, tmp_path):
     common = prose(0, 30)
     rows = [(n, f"{prose(2 * n + 1, 12)} {common} {prose(2 * n + 2, 12)}") for n in range(400)]

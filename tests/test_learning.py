@@ -112,6 +112,18 @@ def test_similar_rows_equal_all_pairs_compared(spark, sample):
     assert np.allclose([r[3] for r in sorted(got)], [r[3] for r in want], atol=2e-9)
 
 
+def test_comparing_rows_writes_no_pairs(spark):
+    # Every row shares a column with every other one.
+    draw = random.Random(9)
+    cells = [(i, j, draw.randrange(1, 40) / 4) for i in range(700) for j in (0, 1, 2 + i % 50)]
+    found = similar_rows(frame(spark, cells), most=4, rows=100)
+    assert "CartesianProduct" in (plan := found._jdf.queryExecution().executedPlan().toString()) or "BroadcastNestedLoopJoin" in plan
+    assert "SortMergeJoin" not in plan and "HashJoin" not in plan
+    got = sorted((r.i, r.rank, r.other, r.similarity) for r in found.collect())
+    want = most_similar(cells, 4)
+    assert [r[:3] for r in got] == [r[:3] for r in want] and np.allclose([r[3] for r in got], [r[3] for r in want], atol=2e-9)
+
+
 def test_similar_readers_equal_reference_sql(spark, small):
     assert same_rows(mq.similar_readers_query(spark, small), mq.SIMILAR_READERS_SQL, small)[0]
 

@@ -3,6 +3,9 @@
 The index is a table with one row per word of a text, sorted by word. Parquet keeps such columns in
 compressed blocks and knows the first and last word of each, so a search reads the blocks of its own
 words only. A frequent word's rows continue over as many files as they need.
+
+Sorted columns shrink so much that a large file would hold more rows than a task can group. So files are
+short, and Spark, which counts each one it opens as some megabytes, gives only a few of them to a task.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from kvforge.functions.text import line_words
 from kvforge.sources.text import lines_of_files
 
+FILE_ROWS = 1 << 16
+
 
 def word_positions(files: DataFrame) -> DataFrame:
     """``(word, file_id, line, position)`` for every token of ``files (file_id, content)``, lines and
@@ -28,7 +33,7 @@ def word_positions(files: DataFrame) -> DataFrame:
 def write_position_index(files: DataFrame, path: str) -> str:
     """Write the index of ``files`` to ``path``, which must not exist yet."""
     order = ["word", "file_id", "line", "position"]
-    word_positions(files).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    word_positions(files).repartitionByRange(*order).sortWithinPartitions(*order).write.option("maxRecordsPerFile", FILE_ROWS).parquet(path)
     return path
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 
 import brute
 from reference_rows import same_rows
-from kvforge.operators import words
+from kvforge.operators import phrases, words
 from kvforge.operators.phrases import find_phrases, write_position_index
 from kvforge.queries import matrix as mq
 from kvforge.queries import text as tq
@@ -367,3 +368,12 @@ def test_keywords_of_very_frequent_words(spark):
     got = {(r.topic, r.word): r.score for r in words.keywords_of_counts(spark.createDataFrame(rows, "topic string, word string, n bigint")).collect()}
     score = 2 * n * (3 * math.log(3 / 2) + math.log(1 / 2))
     assert got.keys() == {("a", "x"), ("b", "y")} and all(math.isclose(s, score) for s in got.values())
+
+
+def test_files_of_the_index_stay_short(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "FILE_ROWS", 100)
+    table = spark.createDataFrame([(n, "a,b,a,a\nb,a") for n in range(200)], "file_id bigint, content string")
+    index = write_position_index(table, f"{tmp_dir}/index")
+    rows = [pq.ParquetFile(path).metadata.num_rows for path in glob.glob(f"{index}/*.parquet")]
+    assert sum(rows) == 1200 and max(rows) <= 100
+    assert find_phrases(spark, index, ["a,b", "b,a"]).count() == 600

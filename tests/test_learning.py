@@ -150,6 +150,19 @@ def test_recommendations_equal_dense_products(spark, small):
     assert same_rows(mq.recommended_works_query(spark, small), mq.RECOMMENDED_WORKS_SQL, small)[0]
 
 
+def test_recommending_in_blocks_writes_neither_likenesses_nor_values(spark):
+    # Every row shares a column with every other one; row 0 has all columns.
+    draw = random.Random(7)
+    cells = [(i, j, draw.randrange(1, 40) / 4) for i in range(300) for j in (0, 1, 2 + i % 50, 60 + i % 7)]
+    cells += [(0, j, 1.0) for j in range(70)]
+    whole = recommend_columns(frame(spark, cells), most=4)
+    found = recommend_columns(frame(spark, cells), most=4, together=40, rows=70)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Window" not in plan and "HashAggregate" not in plan
+    got, same = ({(r.i, r.rank, r.j): r.value for r in rows.collect()} for rows in (found, whole))
+    assert len(got) > 1000 and got.keys() == same.keys() and np.allclose(list(got.values()), [same[k] for k in got], atol=2e-6)
+
+
 def dense(cells):
     rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})
     found = np.zeros((len(rows), len(columns)))

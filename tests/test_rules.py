@@ -50,6 +50,12 @@ def test_lines_of_text(spark):
     assert got == [["a", "b", "c", "", "d"], ["x"], [], [""], ["p", ""], None, ["q"]]
 
 
+def test_texts_are_cut_at_one_character(spark):
+    """Cutting at a pattern takes several times as long."""
+    lines = one_column(spark, ["a"]).select(file_lines(F.col("s")))
+    assert ", \n, -1)" in lines._jdf.queryExecution().analyzed().toString()
+
+
 def test_has_tokens_agrees_with_tokenizing(spark):
     texts = ["", "\n", ",", ",\n,,", ",\r\n", "\n\n", ",,\n", "a", " ", ",a", "\r", ",\r,\n", None]
     df = one_column(spark, texts)

phrase_search: sort the word index in small parts

Symptom: Writing the index of word positions spills to disk once a sorted partition outgrows a task's memory, and every text is cut into words twice.
Evidence: The range partitioning first samples all words, and gives a fixed number of partitions whatever the input; with 200,000 files, 4 partitions and 3 executors of 1.8 GB, a sorting task held 872 MB and the sorts spilled 480 MB.
Fix: Rows are dealt out by word with a rebalance, so adaptive execution splits large partitions, frequent words included, and nothing is sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 913 s, shuffle 3.48 -> 2.33 GB, spill 0.20 -> 0.00 GB, read 1.11 -> 0.68 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1745 -> 638 MB; at 6 GB of input CPU 5432 -> 3833 s, shuffle 19.31 -> 13.34 GB, spill 2.24 -> 0.00 GB, read 6.43 -> 3.73 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 1577 -> 671 MB; with hot keys, at 1 GB of input CPU 1092 -> 848 s, shuffle 3.51 -> 2.33 GB, spill 0.16 -> 0.00 GB, read 1.11 -> 0.68 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1821 -> 638 MB.

@@ -6,6 +6,9 @@ words only. A frequent word's rows continue over as many files as they need.
 
 Sorted columns shrink so much that a large file would hold more rows than a task can group. So files are
 short, and Spark, which counts each one it opens as some megabytes, gives only a few of them to a task.
+
+Writing the index sorts as many rows in a task as Spark's advisory partition size allows, however many there
+are in all: the rows of a word go to one partition, and adaptive execution splits those that are too large.
 """
 
 from __future__ import annotations
@@ -33,7 +36,8 @@ def word_positions(files: DataFrame) -> DataFrame:
 def write_position_index(files: DataFrame, path: str) -> str:
     """Write the index of ``files`` to ``path``, which must not exist yet."""
     order = ["word", "file_id", "line", "position"]
-    word_positions(files).repartitionByRange(*order).sortWithinPartitions(*order).write.option("maxRecordsPerFile", FILE_ROWS).parquet(path)
+    dealt = word_positions(files).hint("rebalance", F.col("word"))
+    dealt.sortWithinPartitions(*order).write.option("maxRecordsPerFile", FILE_ROWS).parquet(path)
     return path
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from kvforge.operators import words
 from kvforge.operators.classify import predict_naive_bayes, train_naive_bayes
+from kvforge.operators.phrases import find_phrases, write_position_index
 from kvforge.queries import matrix as mq
 from kvforge.queries import text as tq
 
@@ -103,6 +107,20 @@ def test_a_word_in_every_file_is_split_over_tasks(spark, low_skew_thresholds):
         assert "SortMergeJoin(skew=true)" in plan(found)
 
 
+def test_the_position_index_is_sorted_in_small_parts(spark, low_skew_thresholds, tmp_dir):
+    # Half of all words are the same one.
+    files = spark.range(0, 4000, numPartitions=8).selectExpr("id file_id", "concat('tam,w', id % 50) content")
+    index = write_position_index(files, f"{tmp_dir}/index")
+    parts = {}
+    for path in glob.glob(f"{index}/*.parquet"):
+        words_of_part = pq.read_table(path)["word"].to_pylist()
+        assert words_of_part == sorted(words_of_part)
+        part = os.path.basename(path).split("-")[1]
+        parts[part] = parts.get(part, 0) + len(words_of_part)
+    assert sum(parts.values()) == 8000 and max(parts.values()) < 2000 and len(parts) > 8
+    assert find_phrases(spark, index, ["tam,w7"]).count() == 80
+
+
 def test_only_redelivered_texts_are_shuffled(spark):
     files = [(n % 3, f"f{n}", f"a,b,{n}") for n in range(40)]
     rows = spark.createDataFrame([*files, *files[:4], (0, "f0", None), (0, "f0", None), (None, "f0", "a")], "folder_id int, name string, content string")

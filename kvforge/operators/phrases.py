phrase_search: shuffle the words found, not their votes

Symptom: Looking up phrases spills to disk when the phrases' words are frequent: each word is sent once for every phrase and place that it votes for, to a fixed number of tasks.
Evidence: With 200,000 files, 4 partitions and 3 executors of 1.8 GB, the votes took 452 MB of shuffle and up to 926 MB in a task, and spilled 282 MB.
Fix: The words found are shuffled by file and line, and vote where they arrive; the number of tasks follows the number of votes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 913 s, shuffle 3.48 -> 2.33 GB, spill 0.20 -> 0.00 GB, read 1.11 -> 0.68 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1745 -> 638 MB; at 6 GB of input CPU 5432 -> 3833 s, shuffle 19.31 -> 13.34 GB, spill 2.24 -> 0.00 GB, read 6.43 -> 3.73 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 1577 -> 671 MB; with hot keys, at 1 GB of input CPU 1092 -> 848 s, shuffle 3.51 -> 2.33 GB, spill 0.16 -> 0.00 GB, read 1.11 -> 0.68 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1821 -> 638 MB.

@@ -22,6 +22,8 @@ from kvforge.functions.text import line_words
 from kvforge.sources.text import lines_of_files
 
 FILE_ROWS = 1 << 16
+# A task counts about so many votes of words for the places of phrases.
+VOTES = 1 << 19
 
 
 def word_positions(files: DataFrame) -> DataFrame:
@@ -52,8 +54,11 @@ def find_phrases(spark: SparkSession, index: str, phrases: Sequence[str]) -> Dat
     named = given.select(F.array_join("words", ",").alias("phrase"), "words").distinct().where(F.size("words") > 0)
     wanted = named.select("phrase", F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
     words = [row.word for row in wanted.select("word").distinct().collect()]
-    found = spark.read.parquet(index).where(F.col("word").isin(words)).join(F.broadcast(wanted), "word")
-    # Each word votes for the place where its phrase would begin.
+    found = spark.read.parquet(index).where(F.col("word").isin(words))
+    tasks = found.join(F.broadcast(wanted), "word").count() // VOTES + 1
+    # Each word votes for the place where its phrase would begin. Words move once, not once for each of their
+    # votes, which are counted where all words of the line are.
+    voters = found.repartition(tasks, "file_id", "line").join(F.broadcast(wanted), "word")
     start = (F.col("position") - F.col("at")).alias("position")
-    votes = found.groupBy("phrase", "size", "file_id", "line", start).agg(F.count("*").alias("votes"))
+    votes = voters.groupBy("phrase", "size", "file_id", "line", start).agg(F.count("*").alias("votes"))
     return votes.where("votes = size").select("phrase", "file_id", "line", "position")

@@ -6,6 +6,7 @@ import glob
 import math
 import os
 import random
+import re
 import unicodedata
 from collections import Counter
 
@@ -362,6 +363,20 @@ def test_phrases_are_found_wherever_they_stand(spark, small, tmp_dir):
     assert sorted(map(tuple, tq.phrase_search_query(spark, small).collect())) == sorted(want)
 
 
+def test_votes_for_phrases_are_counted_in_bounded_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "VOTES", 100)
+    # Texts without an id, empty ones, and texts that share an id, whose words count together.
+    rows = [(n, "a,b,a,a\nb,a") for n in range(100)] + [(None, "a,b"), (None, None), (200, ""), (201, None), (202, "a,x"), (202, "y,b")]
+    index = write_position_index(spark.createDataFrame(rows, "file_id bigint, content string"), f"{tmp_dir}/index")
+    found = find_phrases(spark, index, ["a,b", "b,a"])
+    want = [(phrase, n, line, at) for n in range(100) for phrase, line, at in (("A,B", 1, 1), ("B,A", 1, 2), ("B,A", 2, 1))]
+    want += [("A,B", None, 1, 1), ("A,B", 202, 1, 1)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    # Some 600 words have two votes each. The words are shuffled once, the votes aren't.
+    text = re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    assert {keys for keys in re.findall(r"hashpartitioning\((.*?)\)", text) if "file_id" in keys} == {"file_id, line, 13"}
+
+
 def test_keywords_of_very_frequent_words(spark):
     n = 5 * 10**9
     rows = [("a", "x", 3 * n), ("a", "y", n), ("b", "x", n), ("b", "y", 3 * n)]

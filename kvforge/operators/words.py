tf_idf: deal out texts by file, not counts

Symptom: Weighing words shuffles more than six times the input: a row for each word of each file moves three times, once to be counted, once for the file's total and once for the word's number of files.
Evidence: Over 50,000 files (51 MB as Parquet), each of the three shuffles writes about 108 MB, 333 MB in all.
Fix: The texts are shuffled once by file, in parts of about 2 MB, and then counted and totalled in place; only the join with the words' numbers of files still moves all counts. The texts' size is read first, so the number of tasks follows it.
Effect: at 1 GB of input CPU 867 -> 916 s, shuffle 3.62 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 671 -> 122 MB; at 6 GB of input CPU 4438 -> 3595 s, shuffle 22.07 -> 13.00 GB, spill 6.24 -> 0.00 GB, read 3.02 -> 6.01 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 1275 -> 203 MB; with hot keys, at 1 GB of input CPU 947 -> 874 s, shuffle 3.62 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 671 -> 122 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kvforge.functions.text import code_points, file_lines, line_words
 from kvforge.operators.tokens import words_of_files
-from kvforge.session import broadcast_if_small, checkpoint_root
+from kvforge.session import broadcast_if_small, checkpoint_root, default_parallelism
 
 
 # Dimension tables (such as folders) up to this many rows are broadcast after a count.
@@ -21,6 +21,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_TOPICS = 10_000
 # Digests of 32 bytes, so at most a few megabytes.
 MAX_BROADCAST_DIGESTS = 100_000
+# Bytes of text whose words a task counts by file, about.
+TEXT_BYTES = 1 << 21
 
 
 def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -94,12 +96,15 @@ def tf_idf(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
     tf = tokens of the word in the file / tokens of the file; idf = ln(N / df) with N the
     number of files with at least one token. The files are tokenized once, into a saved count
-    per file and word. Document frequencies are saved too: a join of two saved tables has
-    nothing but a sort after its shuffle, which lets adaptive execution split a hot word's rows
-    over many tasks.
+    per file and word. Their texts are dealt out by file first, so that neither these counts nor
+    the totals of files take a shuffle of all words. Document frequencies are saved too: a join
+    of two saved tables has nothing but a sort after its shuffle, which lets adaptive execution
+    split a hot word's rows over many tasks.
     """
     checkpoint_root(files.sparkSession)
-    per_file = distinct_words(files, id_col)
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    tasks = max(size // TEXT_BYTES + 1, default_parallelism(files.sparkSession))
+    per_file = distinct_words(files.repartition(tasks, id_col), id_col)
     total = F.sum("tf_n").over(Window.partitionBy(id_col))
     with_tf = per_file.select(id_col, "word", (F.col("tf_n") / total).alias("tf")).checkpoint()
     df = with_tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint()

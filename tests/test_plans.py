@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import glob
 import io
+import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +80,22 @@ def test_tf_idf_reads_saved_counts(spark, small):
     assert_no_slow_paths(text)
 
 
+def test_tf_idf_shuffles_texts_by_file_and_words_only_to_be_joined(spark, monkeypatch):
+    monkeypatch.setattr(words, "TEXT_BYTES", 16)
+    saved, frame = [], type(spark.range(1))
+    save = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args: saved.append(plan(self)) or save(self, *args))
+    # Texts without an id or with the same one count together; null and empty texts don't count.
+    files = [(1, "a,b,a"), (2, "a\n"), (None, "a"), (None, "b,c,d"), (3, "b"), (3, "b,b,a"), (4, None), (5, ""), (5, ",,"), (6, "x" * 90)]
+    found = words.tf_idf(spark.createDataFrame(files, "file_id bigint, content string")).collect()
+    tf = {(1, "A"): 2 / 3, (1, "B"): 1 / 3, (2, "A"): 1, (3, "A"): 1 / 4, (3, "B"): 3 / 4, (6, "X" * 90): 1}
+    tf |= {(None, word): 1 / 4 for word in "ABCD"}
+    df = {"A": 4, "B": 3, "C": 1, "D": 1, "X" * 90: 1}
+    assert len(found) == len(tf)
+    assert {(r.file_id, r.word): pytest.approx((r.tf, r.idf)) for r in found} == {k: (v, math.log(5 / df[k[1]])) for k, v in tf.items()}
+    assert saved[0].count("Arguments: hashpartitioning") == 1 and re.search(r"hashpartitioning\(file_id#\d+L?, 7\)", saved[0])
+
+
 @pytest.fixture()
 def low_skew_thresholds(spark):
     settings = {

@@ -124,6 +124,19 @@ def test_comparing_rows_writes_no_pairs(spark):
     assert [r[:3] for r in got] == [r[:3] for r in want] and np.allclose([r[3] for r in got], [r[3] for r in want], atol=2e-9)
 
 
+def test_blocks_of_rows_are_compared_where_they_were_made(spark):
+    draw = random.Random(10)
+    cells = [(i, j, draw.randrange(1, 40) / 4) for i in range(300) for j in (0, 1, 2 + i % 50)]
+    # Cells without a row or a value don't count, and values of the same cell add up.
+    odd = [(None, 0, 1.0), (None, 1, 2.0), (7, 99, None), (400, 0, None), *cells[:9], *cells[:9]]
+    found = similar_rows(frame(spark, cells + odd), most=4, rows=50)
+    text = found._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.i, r.rank, r.other, r.similarity) for r in found.collect())
+    want = most_similar(cells + cells[:9] * 2, 4)
+    assert [r[:3] for r in got] == [r[:3] for r in want] and np.allclose([r[3] for r in got], [r[3] for r in want], atol=2e-9)
+    assert text.count("Exchange hashpartitioning(i#") == text.count("Exchange") == 1
+
+
 def test_similar_readers_equal_reference_sql(spark, small):
     assert same_rows(mq.similar_readers_query(spark, small), mq.SIMILAR_READERS_SQL, small)[0]
 
